@@ -69,8 +69,8 @@ def cell_centroids(raw: DataFrame) -> DataFrame:
     df = W.with_parsed(raw.select("fid", "h3_index", "wkt"), "wkt", "_geom", kind_out="_kind")
     df = W.with_repaired(df, "_geom", "_fixed")
     ok = (F.col("_kind") == "POLYGON") & F.col("_geom").isNotNull() & (F.size("_fixed") == 1)
-    df = G.with_centroid(df.withColumn("_rings", F.when(ok, F.get("_fixed", 0))), "_rings", "c", holes=True)
-    return df.where(F.col("c").isNotNull()).select("fid", "h3_index", F.col("c.lon").alias("lon"), F.col("c.lat").alias("lat"))
+    df = G.with_centroid(df.where(ok).withColumn("_rings", F.get("_fixed", 0)), "_rings", "c", holes=True)
+    return df.select("fid", "h3_index", F.col("c.lon").alias("lon"), F.col("c.lat").alias("lat"))
 
 
 def _to_lonlat(geom: Column, crs: Column) -> Column:

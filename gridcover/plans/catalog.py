@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import logging
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcover.operators import loading as L
 from gridcover.operators import regions as R
 from gridcover.operators.spatial import DEFAULT_TILE_DEG
-from gridcover.session import work_dir
+from gridcover.session import configure, ensure_checkpoint_dir, work_dir
 from gridcover.sinks.tables import replace_table
 from gridcover.sources.tables import read_table
 
@@ -44,6 +45,16 @@ class Catalog:
         """A landed table, read with its declared schema."""
         return read_table(self.spark, self.tables_dir, name)
 
+    def appended(self, name: str, schema) -> DataFrame:
+        """An append-only table of this catalog; empty (with ``schema``) before the first append."""
+        path = self.path(name)
+        try:
+            return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        except Exception as err:  # the folder does not exist yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], schema)
+            raise
+
     def _stored(self, name: str, build, **write) -> DataFrame:
         if name not in self._done:
             self._done[name] = replace_table(build(), self.path(name), **write)
@@ -108,6 +119,11 @@ _CATALOGS: dict[tuple[str, str], Catalog] = {}
 
 def catalog_for(spark: SparkSession, tables_dir: str) -> Catalog:
     """The session's catalog over a folder of landed tables, built on first use."""
+    configure(spark)
+    if spark.sparkContext.master.startswith("local"):
+        # A local session without a configured folder keeps its tables in a
+        # fresh temporary folder; a cluster must name a shared one.
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="gridcover-"))
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir)
     if key not in _CATALOGS:
         _CATALOGS[key] = Catalog(spark, tables_dir)

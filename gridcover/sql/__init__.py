@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Each statement reads the landed tables registered as views under their own
+names and is written in the plain relational shape of the question (self
+joins, correlated subqueries), independent of the Spark plans, so tests can
+compare the two.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
