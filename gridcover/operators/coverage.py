@@ -124,3 +124,48 @@ def as_of(log: DataFrame, when: str | Column) -> DataFrame:
     """A log as it stood at a moment: its rows at or before that time."""
     t = when if isinstance(when, Column) else F.to_timestamp(F.lit(when))
     return log.where(F.col("update_time") <= t)
+
+
+# Reference SQL over the landed logs, in the plain relational shape of each question.
+
+LATEST_OBSERVATION_SQL = """
+SELECT m.h3_index, m.mappers_coverage, m.update_time
+FROM mappers_updates m
+JOIN (SELECT h3_index, max(update_time) AS t FROM mappers_updates WHERE h3_index IS NOT NULL GROUP BY h3_index) x
+  ON m.h3_index = x.h3_index AND m.update_time = x.t
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT h3_index, explorer_coverage, update_time
+FROM explorer_updates
+WHERE update_time >= (SELECT date_trunc('hour', max(update_time)) FROM explorer_updates)
+"""
+
+FUSE_COVERAGE_SQL = f"""
+WITH obs AS (
+  SELECT h3_index, bool_or(mappers_coverage) AS mappers_coverage, max(update_time) AS update_time
+  FROM ({LATEST_OBSERVATION_SQL}) GROUP BY h3_index
+), snap AS (
+  SELECT h3_index, bool_or(explorer_coverage) AS e, min(update_time) AS et
+  FROM ({LATEST_SNAPSHOT_SQL}) GROUP BY h3_index
+)
+SELECT obs.h3_index, coalesce(snap.e, false) AS explorer_coverage, obs.mappers_coverage,
+       CASE WHEN snap.et IS NULL OR obs.update_time <= snap.et THEN obs.update_time ELSE snap.et END AS update_time
+FROM obs LEFT JOIN snap ON obs.h3_index = snap.h3_index
+"""
+
+COVERED_CELLS_SQL = f"""
+SELECT h3_index FROM ({LATEST_SNAPSHOT_SQL}) WHERE explorer_coverage AND h3_index IS NOT NULL
+UNION
+SELECT h3_index FROM ({LATEST_OBSERVATION_SQL}) WHERE mappers_coverage
+"""
+
+FEED_SUMMARY_SQL = f"""
+SELECT 'explorer' AS feed, count(DISTINCT CASE WHEN explorer_coverage THEN h3_index END) AS covered_cells,
+       coalesce(min(update_time), TIMESTAMP '1970-01-01 00:00:00') AS oldest_time
+FROM ({LATEST_SNAPSHOT_SQL})
+UNION ALL
+SELECT 'mappers', count(DISTINCT CASE WHEN mappers_coverage THEN h3_index END),
+       coalesce(min(update_time), TIMESTAMP '1970-01-01 00:00:00')
+FROM ({LATEST_OBSERVATION_SQL})
+"""

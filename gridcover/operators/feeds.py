@@ -223,3 +223,87 @@ def merge_status(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
     merged = both.where(F.col("h3_index").isNotNull()).groupBy("h3_index").agg(F.max(F.struct("update_time", "mappers_coverage")).alias("_m"))
     return merged.select("h3_index", F.col("_m.mappers_coverage").alias("mappers_coverage"), F.col("_m.update_time").alias("update_time"))
+
+
+# Reference SQL over the landed tables, in the plain relational shape of each question.
+
+_DISTINCT_PAGES = "(SELECT DISTINCT ON (page_id) * FROM hotspot_pages)"
+
+SCAN_HOTSPOT_PAGES_SQL = f"""
+SELECT page_id, crawl_started, page_no, CAST(generate_subscripts(data, 1) - 1 AS INTEGER) AS entry_no,
+       unnest(data, recursive := true)
+FROM {_DISTINCT_PAGES}
+"""
+
+BUILD_SNAPSHOT_SQL = f"""
+SELECT DISTINCT location_hex AS h3_index, true AS explorer_coverage, crawl_started AS update_time
+FROM ({SCAN_HOTSPOT_PAGES_SQL})
+WHERE location_hex IS NOT NULL AND location_hex <> ''
+"""
+
+HOTSPOT_COUNTS_SQL = f"""
+SELECT p.crawl_started, p.pages,
+       coalesce(e.hotspots, 0) AS hotspots, coalesce(e.unlocated, 0) AS unlocated, coalesce(e.cells, 0) AS cells
+FROM (SELECT crawl_started, count(*) AS pages FROM {_DISTINCT_PAGES} GROUP BY crawl_started) p
+LEFT JOIN (
+  SELECT crawl_started, count(*) AS hotspots,
+         count(*) FILTER (WHERE location_hex IS NULL OR location_hex = '') AS unlocated,
+         count(DISTINCT CASE WHEN location_hex <> '' THEN location_hex END) AS cells
+  FROM ({SCAN_HOTSPOT_PAGES_SQL}) GROUP BY crawl_started
+) e ON p.crawl_started = e.crawl_started
+"""
+
+SNAPSHOT_CHURN_SQL = """
+WITH h AS (SELECT DISTINCT date_trunc('hour', update_time) AS hour, h3_index FROM explorer_updates),
+     l AS (SELECT max(hour) AS hour FROM h),
+     p AS (SELECT max(hour) AS hour FROM h WHERE hour < (SELECT hour FROM l)),
+     cur AS (SELECT h3_index FROM h WHERE hour = (SELECT hour FROM l)),
+     old AS (SELECT h3_index FROM h WHERE hour = (SELECT hour FROM p))
+SELECT h3_index, 'gained' AS change FROM cur WHERE h3_index NOT IN (SELECT h3_index FROM old)
+UNION ALL
+SELECT h3_index, 'lost' FROM old WHERE h3_index NOT IN (SELECT h3_index FROM cur)
+"""
+
+DAILY_SURVEY_ACTIVITY_SQL = """
+SELECT CAST(update_time AS DATE) AS day, count(*) AS observations, count(DISTINCT h3_index) AS cells,
+       count(*) FILTER (WHERE mappers_coverage) AS covered_rows,
+       (count(*) FILTER (WHERE mappers_coverage)) / count(*) AS covered_share
+FROM mappers_updates WHERE h3_index IS NOT NULL GROUP BY 1
+"""
+
+COVERAGE_FLIPS_SQL = """
+WITH t AS (
+  SELECT h3_index, update_time, bool_or(mappers_coverage) AS flag
+  FROM mappers_updates WHERE h3_index IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY h3_index ORDER BY update_time DESC) AS rn FROM t
+)
+SELECT a.h3_index, b.update_time AS previous_time, b.flag AS previous_flag, a.update_time, a.flag AS mappers_coverage,
+       CASE WHEN b.flag THEN 'lost' ELSE 'gained' END AS change
+FROM r a JOIN r b ON a.h3_index = b.h3_index AND a.rn = 1 AND b.rn = 2
+WHERE a.flag <> b.flag
+"""
+
+LOG_QUALITY_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM mappers_updates) AS row_count,
+       (SELECT count(*) FROM mappers_updates WHERE h3_index IS NULL) AS null_ids,
+       (SELECT count(*) FROM mappers_updates) - (SELECT count(*) FROM (SELECT DISTINCT * FROM mappers_updates)) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT h3_index, update_time FROM mappers_updates WHERE h3_index IS NOT NULL
+                              GROUP BY 1, 2 HAVING count(DISTINCT mappers_coverage) > 1)) AS tied_keys,
+       (SELECT count(DISTINCT h3_index) FROM mappers_updates) AS cells,
+       (SELECT count(*) FROM (SELECT DISTINCT h3_index FROM mappers_updates WHERE h3_index IS NOT NULL) m
+        WHERE NOT EXISTS (SELECT 1 FROM population_cells p WHERE p.h3_index = m.h3_index)) AS unknown_cells
+"""
+
+COMPACT_OBSERVATION_LOG_SQL = """
+SELECT DISTINCT h3_index, mappers_coverage, update_time FROM mappers_updates WHERE h3_index IS NOT NULL
+"""
+
+PARTITION_LOGS_SQL = """
+SELECT 'explorer_updates' AS log, date_trunc('hour', update_time) AS bucket, count(*) AS row_count,
+       count(DISTINCT h3_index) AS cell_count
+FROM explorer_updates GROUP BY 2
+UNION ALL
+SELECT 'mappers_updates', CAST(CAST(update_time AS DATE) AS TIMESTAMP), count(*), count(DISTINCT h3_index)
+FROM mappers_updates GROUP BY 2
+"""

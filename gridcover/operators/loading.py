@@ -266,3 +266,28 @@ def population_control_totals(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("loaded_population"), F.lit(0)).cast("long").alias("loaded_population"),
         "distinct_cells",
     )
+
+
+# Reference SQL over the landed tables, in the plain relational shape of each question.
+
+RECAST_NUTS_TYPES_SQL = """
+SELECT feature_id, code, level_code,
+       CASE WHEN isnan(mount_type) THEN NULL ELSE CAST(round(mount_type) AS BIGINT) END AS mount_type,
+       CASE WHEN isnan(urbn_type) THEN NULL ELSE CAST(round(urbn_type) AS BIGINT) END AS urbn_type,
+       CASE WHEN isnan(coast_type) THEN NULL ELSE CAST(round(coast_type) AS BIGINT) END AS coast_type
+FROM area_shapes WHERE layer = 'eu_nuts'
+"""
+
+NUTS_LEVEL_2_AREAS_SQL = """
+SELECT feature_id, code, parent_code, name, level_code FROM area_shapes WHERE layer = 'eu_nuts' AND level_code = 2
+"""
+
+LOAD_COUNTRY_CODES_SQL = """
+SELECT iso, iso_lower, emoji, unicode, name FROM country_codes
+UNION ALL SELECT 'UK', 'uk', emoji, unicode, name FROM country_codes WHERE iso = 'GB'
+UNION ALL SELECT 'EL', 'el', emoji, unicode, name FROM country_codes WHERE iso = 'GR'
+"""
+
+ROW_RANGE_100_FROM_10_SQL = """
+SELECT fid, h3_index, population, wkt FROM population_cells ORDER BY fid LIMIT 100 OFFSET 10
+"""

@@ -250,3 +250,13 @@ def late_replies(replies: DataFrame, lag_seconds: float = 3600.0) -> DataFrame:
     return once.withColumn("delay_s", delay).where(F.col("delay_s") > lag_seconds).select(
         "reply_id", "probe_id", "child_index", "fetched_at", "landed_at", "delay_s"
     )
+
+
+# Reference SQL over the landed replies, in the plain relational shape of the question.
+
+LATE_REPLIES_SQL = """
+SELECT DISTINCT reply_id, probe_id, child_index, fetched_at, landed_at,
+       (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 AS delay_s
+FROM uplink_replies
+WHERE epoch_us(landed_at) - epoch_us(fetched_at) > CAST(3600000000 AS BIGINT)
+"""
