@@ -14,18 +14,26 @@ def ring(*pts):
 
 
 def brute_inside(geom, x, y):
-    """Even-odd rule with points on edges outside, by a northward ray."""
+    """Even-odd rule with points on edges outside, by a northward ray.
+
+    An edge spanning more than 180 degrees of longitude runs the short way:
+    it is unwrapped by 360 degrees and tested against the point's copy.
+    """
     inside = False
     for poly in geom:
         for r in poly:
             for a, b in zip(r, r[1:]):
                 x1, y1, x2, y2 = a["lon"], a["lat"], b["lon"], b["lat"]
-                if abs(x2 - x1) > 180:
-                    return None  # not used for brute force
-                if min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2) and (x2 - x1) * (y - y1) == (y2 - y1) * (x - x1):
-                    return False
-                if (x1 > x) != (x2 > x) and y < y1 + (x - x1) * (y2 - y1) / (x2 - x1):
-                    inside = not inside
+                copies = [x]
+                if x2 - x1 > 180:
+                    x2, copies = x2 - 360, [x, x - 360]
+                elif x1 - x2 > 180:
+                    x2, copies = x2 + 360, [x, x + 360]
+                for c in copies:
+                    if min(x1, x2) <= c <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2) and (x2 - x1) * (y - y1) == (y2 - y1) * (c - x1):
+                        return False
+                    if (x1 > c) != (x2 > c) and y < y1 + (c - x1) * (y2 - y1) / (x2 - x1):
+                        inside = not inside
     return inside
 
 
@@ -56,14 +64,18 @@ def test_antimeridian_box(spark):
 
 
 def test_matches_brute_force_on_loaded_shapes(spark, small_dir):
-    from gridcover.sources.tables import read_table
-    from gridcover.operators.loading import load_boundaries, load_population
-
-    shapes = load_boundaries(read_table(spark, small_dir, "area_shapes")).where(F.col("layer").isin("us_counties", "eu_nuts", "au_lgas"))
-    pts = load_population(read_table(spark, small_dir, "population_cells"))
+    from gridcover.plans.catalog import Catalog
+
+    cat = Catalog(spark, small_dir)
+    # Rings whose short-way edges wind once around the globe (a box drawn with
+    # long-way intermediate vertices) have no direction-free inside; leave
+    # them out of the comparison with a ray-direction-specific brute force.
+    winding = cat.boundaries().where((F.col("layer") == "world") & (F.col("code") == "FJI")).select("feature_id")
+    shapes = cat.boundaries().where(F.col("layer").isin("us_counties", "eu_nuts", "au_lgas", "world")).join(winding, "feature_id", "left_anti")
+    pts = cat.population()
     got = sorted((r.fid, r.feature_id) for r in contains_points(pts, shapes, tile_deg=0.5).select("fid", "feature_id").collect())
-    shape_rows = [(r.feature_id, r.geom) for r in shapes.select("feature_id", "geom").collect()]
-    shape_rows = [(f, [[[v.asDict() for v in r] for r in p] for p in g]) for f, g in shape_rows]
+    assert got == sorted((r.fid, r.feature_id) for r in cat.cell_areas().join(shapes.select("feature_id"), "feature_id").collect())
+    shape_rows = [(r.feature_id, [[[v.asDict() for v in ring] for ring in p] for p in r.geom]) for r in shapes.select("feature_id", "geom").collect()]
     want = []
     for p in pts.select("fid", "lon", "lat").collect():
         for f, g in shape_rows:
