@@ -138,7 +138,11 @@ def child_cells(cells: DataFrame, col: str = "h3_index") -> DataFrame:
 
 def classify_uplink_replies(replies: DataFrame) -> DataFrame:
     """Each distinct reply as covered, uncovered or retry, with its parent cell."""
-    once = replies.dropDuplicates(["reply_id"])
+    return classify_reply_rows(replies.dropDuplicates(["reply_id"]))
+
+
+def classify_reply_rows(once: DataFrame) -> DataFrame:
+    """Classify every reply row as it stands (no de-duplication; usable on a stream)."""
     obj = F.from_json(F.col("body"), "map<string,string>")
     n = F.json_array_length(F.element_at(obj, F.lit("uplinks")))
     staged = once.withColumn("_n", F.when(F.col("status") == 200, F.when(F.trim("body").startswith("{"), n)))
