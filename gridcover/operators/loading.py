@@ -42,26 +42,44 @@ def _population_checked(raw: DataFrame) -> DataFrame:
     return G.with_centroid(df, "_outer", "_centre", holes=False)
 
 
+def population_checked(raw: DataFrame) -> DataFrame:
+    """Every raw population row with its centroid and, when unusable, a reason.
+
+    Store this once and split it with :func:`loaded_population` and
+    :func:`rejected_population`: the parse then runs once per row.
+    """
+    checked = _population_checked(raw)
+    return checked.select(
+        *raw.columns,
+        "reason",
+        F.when(F.col("reason").isNull(), F.col("_centre.lon")).alias("lon"),
+        F.when(F.col("reason").isNull(), F.col("_centre.lat")).alias("lat"),
+    )
+
+
+def loaded_population(checked: DataFrame) -> DataFrame:
+    """The usable rows of a checked population table, with rounded population."""
+    return checked.where(F.col("reason").isNull()).select(
+        "fid", "h3_index", round_half_away(F.col("population")).alias("population"), "lon", "lat"
+    )
+
+
+def rejected_population(checked: DataFrame, raw_columns: list[str]) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
+
+
 def load_population(raw: DataFrame) -> DataFrame:
     """Usable population cells: rounded population and the cell centroid.
 
     A row is usable when its id and population are set (not NaN) and its WKT
     is a POLYGON whose rings all keep three distinct vertices after repair.
     """
-    checked = _population_checked(raw)
-    return checked.where(F.col("reason").isNull()).select(
-        "fid",
-        "h3_index",
-        round_half_away(F.col("population")).alias("population"),
-        F.col("_centre.lon").alias("lon"),
-        F.col("_centre.lat").alias("lat"),
-    )
+    return loaded_population(population_checked(raw))
 
 
 def population_rejects(raw: DataFrame) -> DataFrame:
     """Raw population rows that :func:`load_population` leaves out, with a reason."""
-    checked = _population_checked(raw)
-    return checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+    return rejected_population(population_checked(raw), raw.columns)
 
 
 def cell_centroids(raw: DataFrame) -> DataFrame:
@@ -123,28 +141,47 @@ def reproject_to_lonlat(raw: DataFrame) -> DataFrame:
     return df.select("feature_id", "geom", "_b.min_lon", "_b.min_lat", "_b.max_lon", "_b.max_lat")
 
 
-def load_boundaries(raw: DataFrame) -> DataFrame:
-    """Every usable boundary feature of every layer, typed, in lon/lat degrees.
-
-    Raw ids are dropped, Latin-1 names decoded, NUTS typologies rounded to
-    integers and shapes repaired and reprojected.
-    """
-    checked = _boundaries_checked(raw).where(F.col("reason").isNull())
+def boundaries_checked(raw: DataFrame) -> DataFrame:
+    """Every raw boundary feature, loaded columns plus a reason when unusable."""
+    checked = _boundaries_checked(raw)
     return checked.select(
+        *raw.columns,
+        "reason",
+        F.coalesce(F.col("name"), F.decode("name_latin1", "ISO-8859-1")).alias("_name"),
+        F.when(F.col("reason").isNull(), _to_lonlat(F.col("_fixed"), F.col("crs"))).alias("geom"),
+    )
+
+
+def loaded_boundaries(checked: DataFrame) -> DataFrame:
+    """The usable features of a checked boundary table, typed, in lon/lat degrees."""
+    return checked.where(F.col("reason").isNull()).select(
         "feature_id",
         "layer",
         "code",
         "parent_code",
         "level_code",
         "abbrev",
-        F.coalesce(F.col("name"), F.decode("name_latin1", "ISO-8859-1")).alias("name"),
+        F.col("_name").alias("name"),
         round_half_away(F.col("mount_type")).alias("mount_type"),
         round_half_away(F.col("urbn_type")).alias("urbn_type"),
         round_half_away(F.col("coast_type")).alias("coast_type"),
-        _to_lonlat(F.col("_fixed"), F.col("crs")).alias("geom"),
+        "geom",
     )
 
 
+def rejected_boundaries(checked: DataFrame, raw_columns: list[str]) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
+
+
+def load_boundaries(raw: DataFrame) -> DataFrame:
+    """Every usable boundary feature of every layer, typed, in lon/lat degrees.
+
+    Raw ids are dropped, Latin-1 names decoded, NUTS typologies rounded to
+    integers and shapes repaired and reprojected.
+    """
+    return loaded_boundaries(boundaries_checked(raw))
+
+
 def boundary_rejects(raw: DataFrame) -> DataFrame:
     """Raw boundary features that :func:`load_boundaries` leaves out, with a reason."""
     return area_wkt_rejects(raw)

@@ -56,23 +56,28 @@ class Catalog:
             raise
 
     def _stored(self, name: str, build, **write) -> DataFrame:
+        """Write ``build()`` once under ``name`` and return the stored table."""
         if name not in self._done:
             self._done[name] = replace_table(build(), self.path(name), **write)
         return self._done[name]
 
     def population(self) -> DataFrame:
-        """Loaded population cells; rejected rows go to ``population_rejects``."""
+        """Loaded population cells; rejected rows go to ``population_rejects``.
+
+        The raw rows are parsed and checked once into ``population_checked``;
+        both outputs are selections of that stored table.
+        """
         raw = self.raw("population_cells")
-        if "population" not in self._done:
-            self._stored("population_rejects", lambda: L.population_rejects(raw))
-        return self._stored("population", lambda: L.load_population(raw), range_by=["fid"], sort_by=["fid"])
+        checked = self._stored("population_checked", lambda: L.population_checked(raw))
+        self._stored("population_rejects", lambda: L.rejected_population(checked, raw.columns))
+        return self._stored("population", lambda: L.loaded_population(checked), sort_by=["fid"])
 
     def boundaries(self) -> DataFrame:
         """Loaded boundary features; rejected ones go to ``boundary_rejects``."""
         raw = self.raw("area_shapes")
-        if "boundaries" not in self._done:
-            self._stored("boundary_rejects", lambda: L.boundary_rejects(raw))
-        return self._stored("boundaries", lambda: L.load_boundaries(raw))
+        checked = self._stored("boundaries_checked", lambda: L.boundaries_checked(raw))
+        self._stored("boundary_rejects", lambda: L.rejected_boundaries(checked, raw.columns))
+        return self._stored("boundaries", lambda: L.loaded_boundaries(checked))
 
     def country_codes(self) -> DataFrame:
         return self._stored("country_codes", lambda: L.load_country_codes(self.raw("country_codes")))
