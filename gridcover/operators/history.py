@@ -54,7 +54,7 @@ def coverage_change_between(explorer: DataFrame, mappers: DataFrame, geopop: Dat
 def coverage_trend_daily(explorer: DataFrame, mappers: DataFrame, geopop: DataFrame, population: DataFrame) -> DataFrame:
     """region_stats as of the end of every day of the uplink log's span."""
     known = mappers.where(F.col("h3_index").isNotNull())
-    span = known.agg(F.min(F.to_date("update_time")).alias("lo"), F.max(F.to_date("update_time")).alias("hi"))
+    span = mappers.agg(F.min(F.to_date("update_time")).alias("lo"), F.max(F.to_date("update_time")).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     last_day = span.select("hi").scalar()
 

@@ -1,14 +1,17 @@
 """Table writers: replace, append, and time-partitioned logs.
 
 Tables are Parquet folders.  Replacing writes the new version into a fresh
-sibling folder and then reads from it, so a failed job never leaves a
-half-written table behind under the published name; appends add files.
+``version=<stamp>`` folder of the table and never deletes the old ones, so a
+failed job leaves the previous version readable and readers take the newest
+complete version (:func:`read_latest`); appends add files.
 Sorting within partitions keeps Parquet min/max statistics tight, so readers
 that filter on the sort columns skip most row groups.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -34,15 +37,25 @@ def replace_table(
     range_by: Sequence[str] | None = None,
     description: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` as the new version of the table at ``path`` and return it read back."""
+    """Write ``df`` as a new version of the table at ``path`` and return that version."""
     out = _prepare(df, partition_by, sort_by, range_by)
-    writer = out.write.mode("overwrite")
+    # Sortable and increasing: nanoseconds since the epoch, then a random tie-break.
+    version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    target = f"{path}/version={version}"
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if description:
         writer = writer.option("comment", description)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_latest(spark, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`replace_table`."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == newest).drop("version")
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:

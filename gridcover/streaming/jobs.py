@@ -32,7 +32,7 @@ from gridcover.operators import coverage as V
 from gridcover.operators import feeds as H
 from gridcover.operators import reports as P
 from gridcover.operators import survey as U
-from gridcover.sinks.tables import day_bucket, hour_bucket, replace_table
+from gridcover.sinks.tables import day_bucket, hour_bucket, read_latest, replace_table
 from gridcover.sources.tables import SCHEMAS
 
 PROBE_OUT = T.StructType(
@@ -126,35 +126,28 @@ def fold_replies(
 
 
 def _upsert_status(status_dir: str):
-    """foreachBatch body: merge a batch of per-cell maxima into the status table."""
+    """foreachBatch body: merge a batch of per-cell maxima into the status table.
+
+    Each batch writes a new version of the table; a batch replayed after a
+    restart merges the same maxima again, which changes nothing.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = _read_status(spark, status_dir)
-        merged = H.merge_status(current, batch)
-        # Each batch writes a new version folder; the pointer file names the live one.
-        version = f"{status_dir}/v{batch_id:012d}"
-        replace_table(merged, version, sort_by=["h3_index"])
-        _set_live(spark, status_dir, version)
+        merged = H.merge_status(_read_status(spark, status_dir), batch)
+        replace_table(merged, status_dir, sort_by=["h3_index"])
 
     return merge
 
 
-def _set_live(spark: SparkSession, status_dir: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{status_dir}/_live")
-
-
 def _read_status(spark: SparkSession, status_dir: str) -> DataFrame:
     schema = SCHEMAS["mappers_updates"]
     try:
-        live = spark.read.text(f"{status_dir}/_live").first()
+        return read_latest(spark, status_dir).select(*schema.fieldNames())
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    if live is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(live[0])
 
 
 def read_current_status(spark: SparkSession, status_dir: str) -> DataFrame:
@@ -222,17 +215,13 @@ def refresh_region_stats(
         upsert(batch, batch_id)
         status = _read_status(batch.sparkSession, status_dir)
         recent = V.most_recent(V.fuse_coverage(explorer, status), geopop)
-        version = f"{stats_dir}/v{batch_id:012d}"
-        replace_table(P.region_stats(recent, population), version)
-        _set_live(batch.sparkSession, stats_dir, version)
+        replace_table(P.region_stats(recent, population), stats_dir)
 
     updates = _status_updates(landed_stream(spark, landing, "mappers_updates", max_files))
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_published(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
-    """The live version of a table republished per batch."""
-    live = spark.read.text(f"{folder}/_live").first()[0]
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(live)
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of a table republished per batch."""
+    return read_latest(spark, folder)
