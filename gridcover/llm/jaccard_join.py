@@ -292,6 +292,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows that stay, with all their columns, when each group of similar documents keeps the one with the smallest id."""
+    groups = similar_documents(docs, id_col, text_col, words, percent)
+    others = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "similar-documents")
+    return docs.join(others, id_col, "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles, over the table ``documents``."""
     return similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90)

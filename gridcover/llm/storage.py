@@ -33,7 +33,7 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     """Write ``df`` as Parquet to a fresh shared folder and return the table read from there."""
     spark, folder = df.sparkSession, shared_folder(df.sparkSession, name)
     df.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(folder) if not partition_by else spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def shuffle_width(spark: SparkSession) -> int:

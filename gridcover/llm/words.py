@@ -54,8 +54,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _block_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def block_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of a block, word bounds per text, and the byte at which each word starts."""
     n = len(data)
+    if n == 0:
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_VALUE[data] * _power_table(_BASE, n), out=total[1:])
     inside = ~_IS_SPACE[data]
@@ -68,8 +71,8 @@ def _block_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes, np.searchsorted(starts, offsets), starts
 
 
-def word_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(number of the first text, hashes of all words, word bounds per text) for blocks of about a megabyte.
+def byte_blocks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bytes, where each text starts and the last ends) for blocks of about a megabyte.
 
     A text is never split: a longer one makes a longer block.
     """
@@ -78,14 +81,16 @@ def word_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1)
         own = offsets[first : last + 1] - offsets[first]
-        if own[-1] == 0:
-            yield first, np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64)
-        else:
-            hashes, bounds, _ = _block_words(data[offsets[first] : offsets[last]], own)
-            yield first, hashes, bounds
+        yield data[offsets[first] : offsets[last]], own
         first = last
 
 
+def word_blocks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hashes of all words, word bounds per text) for blocks of whole texts."""
+    for data, offsets in byte_blocks(column):
+        yield block_words(data, offsets)[:2]
+
+
 def fold(parts: list[np.ndarray]) -> np.ndarray:
     """One hash for each sequence of words, given as aligned arrays of first, second, ... word hashes."""
     out = parts[0]
@@ -100,7 +105,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words has one shingle, its whole sequence; a text
     without words has none.
     """
-    for _, hashes, bounds in word_blocks(column):
+    for hashes, bounds in word_blocks(column):
         n = len(hashes) - words + 1
         runs = fold([hashes[i : n + i] for i in range(words)]) if n > 0 else hashes[:0]
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
