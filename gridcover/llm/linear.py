@@ -69,12 +69,12 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             first += len(lists)
 
 
-def fit(sample: DataFrame) -> np.ndarray:
+def fit(sample: DataFrame, classes: int) -> np.ndarray:
     """Train on rows (target array<double>, text).  The caller bounds their number; only feature numbers reach the driver."""
     rows = sample.mapInArrow(_feature_rows, "target array<double>, features array<int>").toArrow().combine_chunks()
     lists = rows["features"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    targets = np.array(rows["target"].to_pylist(), dtype=np.float64)
+    targets = np.array(rows["target"].to_pylist(), dtype=np.float64).reshape(-1, classes)
     return train(lists.flatten().to_numpy().astype(np.int64), np.append(0, np.cumsum(lists.value_lengths().to_numpy())), targets)
 
 

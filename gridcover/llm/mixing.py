@@ -97,7 +97,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
     target = F.array(*(F.when(F.col("domain") == name, 1.0).otherwise(0.0) for name in names))
     # The sample is bounded, so its ids fit in every task.
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(sample), "_id").select(target.alias("target"), "text")
-    found = linear.fit(texts)
+    found = linear.fit(texts, len(names))
 
     rows = docs.select(*(c for c in columns or docs.columns if c not in new), F.col(text_col).cast("string").alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])

@@ -100,7 +100,7 @@ def score_quality(docs: DataFrame, text_col: str = "text", columns: list[str] |
     sample = docs.select(text.alias("text")).where(linear.about(docs, int(table[:, 1].sum()), TRAINING_DOCS, "text"))
     label = F.element_at(F.create_map(*(F.lit(x) for pair in good.items() for x in pair)), F.col("pattern")) if good else F.lit(0.5)
     labelled = sample.mapInArrow(_vote_rows, "text string, pattern int").select(F.array(label, 1 - label).alias("target"), "text")
-    weights = linear.fit(labelled) if good else np.zeros((linear.WIDTH, 2), np.float32)
+    weights = linear.fit(labelled, 2) if good else np.zeros((linear.WIDTH, 2), np.float32)
 
     rows = docs.select(*(c for c in columns or docs.columns if c not in new), text.alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])

@@ -216,7 +216,7 @@ def _read_shard(folder: str):
 
 def read_token_files(manifest: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
     """Each document of the files: id, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``."""
-    files = manifest.select("file", "start").repartitionByRange("file")
+    files = manifest.select("file", "start").repartitionByRange(max(1, manifest.count()), "file")  # a task for each file
     return files.mapInArrow(_read_shard(folder), "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col)
 
 

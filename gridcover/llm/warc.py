@@ -213,7 +213,7 @@ def read_warc(manifest: DataFrame, folder: str, with_payload: bool = True) -> Da
     """Every record of the archives in a manifest, checked against its digests."""
     columns = [f.name for f in _RECORD][: None if with_payload else -1]
     kinds = {"int64": "long", "string": "string", "binary": "binary"}
-    files = manifest.select("file").repartitionByRange("file")
+    files = manifest.select("file").repartitionByRange(max(1, manifest.count()), "file")  # a task for each file
     return files.mapInArrow(_read_files(folder, columns), ", ".join(f"{c} {kinds[str(_RECORD.field(c).type)]}" for c in columns))
 
 
