@@ -8,24 +8,31 @@ from typing import Generic, TypeVar
 
 K, V = TypeVar("K"), TypeVar("V")
 
-#: Words remembered before a process starts afresh; bounds its memory to some 150 MB.
-REMEMBERED = 600_000
+#: Words a process remembers at most, in up to some 350 MB.
+REMEMBERED = 1_000_000
 #: Longer words are worked out each time.
 LONGEST_REMEMBERED = 64
 
 
 class Memo(dict, Generic[K, V]):
-    """A dictionary that works out what it lacks.  Frequent words cost one look-up each."""
+    """A dictionary that works out what it lacks.
+
+    Frequent words come early and cost one look-up each.  When it is full, the
+    later half of what it learned makes room.
+    """
 
     def __init__(self, work_out: Callable[[K], V]):
         super().__init__()
         self.work_out = work_out
 
     def __missing__(self, key: K) -> V:
-        value = self.work_out(key)
+        return self.remember(key, self.work_out(key))
+
+    def remember(self, key: K, value: V) -> V:
         if len(key) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
-                self.clear()
+                for late in list(self)[REMEMBERED // 2 :]:
+                    del self[late]
             self[key] = value
         return value
 

@@ -13,6 +13,7 @@ of documents, ids and words (int64).  All numbers are little-endian.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -99,10 +100,10 @@ class IdEncoder:
         self.library = Tokenizer.from_file(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
-        ids = lambda text: self.library.encode(text, add_special_tokens=False).ids
+        ids = lambda text: self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
         # Where white space only separates, words encode alone and are remembered.
         self.separate = ids("a b\nc") == ids("a") + ids("b") + ids("c")
-        self.words: Memo[str, bytes] = Memo(lambda text: np.array(ids(text), "<u4").tobytes())
+        self.words: Memo[str, bytes] = Memo(lambda text: array("I", ids(text)).tobytes())
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, UNBROKEN.findall(text))) if self.separate else self.words.work_out(text)
