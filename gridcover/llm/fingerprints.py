@@ -53,9 +53,12 @@ def distinct_shingles(sketch: Column, size: int = SKETCH_SIZE) -> Column:
 
 
 def containment(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
-    """Estimated share of the shingles of ``a`` that ``b`` has too, 0 to 1; 1 if ``a`` has none."""
-    common = resemblance(a, b, size) * distinct_shingles(merged(a, b, size), size)
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), common / distinct_shingles(a, size)))
+    """Estimated share of the shingles of ``a`` that ``b`` has too, 0 to 1.
+
+    1 if ``a`` has none; null if no hash of ``a`` lies in the range that the sketch of ``b`` covers.
+    """
+    covered = F.when(F.size(b) < size, a).otherwise(F.filter(a, lambda h: h <= F.element_at(b, -1)))
+    return F.when(F.size(a) == 0, F.lit(1.0)).when(F.size(covered) > 0, F.size(F.array_intersect(covered, b)) / F.size(covered))
 
 
 def as_text(sketch: Column) -> Column:

@@ -11,8 +11,8 @@ threshold.  The join never compares all pairs:
    shingles are indexed alone.  Frequent ones say little alone, so they are
    indexed in pairs within small hashed classes; a class of ``c`` shingles
    then proves ``c - 1`` of them, and the prefix is extended until the proven
-   number exceeds what may be missing.  Two sets above the threshold
-   therefore always share an entry.
+   number exceeds what may be missing.  Small sets index them alone.  Two
+   sets above the threshold therefore always share an entry.
 3. Within an index entry every set is verified against one hub, the set with
    the fewest shingles of its own.  Two other sets of the same hub are
    compared only if not both linked to it and if their sizes and their
@@ -170,7 +170,11 @@ def index_entries(shingles: np.ndarray, sets: np.ndarray, size: int, percent: in
     entries = [shingles[:n_rare]]
     frequent = shingles[n_rare:]
     for band in _bands(size, percent):
-        classes = max(1, (1 << (band - 1)) // CLASS_SHINGLES)
+        classes = (1 << (band - 1)) // CLASS_SHINGLES
+        if not classes:  # a small set has no shingle to spare
+            alone = frequent[: needed - n_rare]
+            entries.append(fold([alone, np.full(len(alone), band, np.uint64)]))
+            continue
         cls = (mix(frequent) % np.uint64(classes)).astype(np.int64)
         # A shingle that is not the first of its class in the prefix proves one more.
         seen = np.zeros(len(frequent), bool)
@@ -207,7 +211,7 @@ def _index_sets(percent: int):
         def records() -> Iterator[dict]:
             for i, size in enumerate(sizes[first].tolist()):
                 a, b = int(ends[i - 1]) if i else 0, int(ends[i])
-                if size - (b - a) <= _may_miss(size, percent) and _may_miss(size, percent):
+                if size - (b - a) <= _may_miss(size, percent):
                     entries = index_entries(shingles[a:b], sets[a:b], size, percent)
                     yield {"set_key": keys[i].ljust(_KEY, b"\0"), "size": size, "shingles": shingles[a:b].view(np.int64), "entries": np.unique(entries).view(np.int64)}
 

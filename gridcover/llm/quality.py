@@ -26,6 +26,8 @@ RULES = [("symbols", 0.05, 0.01), ("capitals", 0.5, 0.2), ("marked_words", 0.3,
 FEW_WORDS = 30
 #: About so many documents train the scorer.
 TRAINING_DOCS = 16_000
+#: A rule is taken to blame at most this share of good documents.
+MOST_BLAMED = 0.02
 GOOD, POOR, SILENT = 0, 1, 2
 
 
@@ -56,6 +58,7 @@ def fit_rules(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tu
         for j in range(patterns.shape[1]):
             seen = np.stack([weight[patterns[:, j] == v].sum(axis=0) for v in (GOOD, POOR, SILENT)]) + 0.1
             rates[j] = seen / seen.sum(axis=0)
+            rates[j, POOR, 0] = min(rates[j, POOR, 0], MOST_BLAMED)
     return posterior[:, 0], rates
 
 
