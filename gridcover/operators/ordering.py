@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gridcover.session import work_dir
+
 
 def with_position(df: DataFrame, order: Sequence[Column | str], partition_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``position``: the 1-based rank of each row in ``order`` within its group.
@@ -25,6 +27,10 @@ def with_position(df: DataFrame, order: Sequence[Column | str], partition_cols:
     keys = [*partition_cols, *order]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Partition numbers hold for one evaluation only, so the counts and the rows are both read from one stored result.
+    folder = work_dir(df.sparkSession, "positions")
+    tagged.write.parquet(folder)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(folder)
     grp = list(partition_cols)
     counts = tagged.groupBy(*grp, "_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*grp).orderBy("_pid") if grp else Window.orderBy("_pid")

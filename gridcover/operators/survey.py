@@ -40,7 +40,7 @@ def surveyed_cells(mappers: DataFrame) -> DataFrame:
 
 def unsurveyed_cells(geopop: DataFrame, mappers: DataFrame) -> DataFrame:
     """Region cells with no observation at all: the additions of the next survey."""
-    known = mappers.where(F.col("h3_index").isNotNull()).select("h3_index")
+    known = mappers.where(F.col("h3_index").isNotNull()).select("h3_index").distinct()  # one cell may hold a tenth of the log
     return region_cells(geopop).join(known, "h3_index", "left_anti").select("region", "h3_index")
 
 

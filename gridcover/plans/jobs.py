@@ -104,7 +104,7 @@ def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_geopop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cat(spark, tables_dir).geopop()
+    return _cat(spark, tables_dir).geopop().select("region", "fid", "h3_index", "adm1_code", "adm2_code", "population")
 
 
 def assign_cells_to_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def most_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geopop_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _coverage(spark, tables_dir).orderBy("region", "adm2_code", "h3_index")
+    return _coverage(spark, tables_dir).orderBy("adm2_code", "h3_index")
 
 
 def covered_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,21 +1,24 @@
 """Table writers: replace, append, and time-partitioned logs.
 
 Tables are Parquet folders.  Replacing writes the new version into a fresh
-``version=<stamp>`` folder of the table and never deletes the old ones, so a
-failed job leaves the previous version readable and readers take the newest
-complete version (:func:`read_latest`); appends add files.
+``version=<stamp>`` folder of the table and then notes it in the list of complete
+versions beside the table.  Old versions stay, so a failed job leaves the
+previous one readable, and readers open only the newest complete version
+(:func:`read_latest`); appends add files.
 Sorting within partitions keeps Parquet min/max statistics tight, so readers
 that filter on the sort columns skip most row groups.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _prepare(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], range_by: Sequence[str] | None) -> DataFrame:
@@ -48,14 +51,15 @@ def replace_table(
     if description:
         writer = writer.option("comment", description)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    spark = df.sparkSession
+    spark.range(1).select(F.lit(version).alias("version"), F.lit(out.schema.json()).alias("schema")).write.mode("append").parquet(f"{path}-versions")
+    return spark.read.schema(out.schema).parquet(target)
 
 
-def read_latest(spark, path: str) -> DataFrame:
-    """The newest complete version of a table written by :func:`replace_table`."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`replace_table`, which may be empty."""
+    version, schema = spark.read.schema("version string, schema string").parquet(f"{path}-versions").orderBy(F.desc("version")).first()
+    return spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(f"{path}/version={version}")
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -109,38 +110,24 @@ SCHEMAS: dict[str, T.StructType] = {
 LOGS = ("explorer_updates", "mappers_updates")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of a table in a folder of Parquet tables (file or directory)."""
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.exists(path) or "://" in tables_dir:
-        return path
-    plain = os.path.join(tables_dir, name)
-    return plain if os.path.exists(plain) else path
-
-
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema.
+    """Read a raw table, ``<name>.parquet`` or ``<name>``, with its declared schema.
 
     A missing coverage log reads as empty; any other missing table is an error.
+    The path's own file system says whether it is there.
     """
-    path = table_path(tables_dir, name)
-    if name in LOGS and "://" not in path and not os.path.exists(path):
+    missing = None
+    for path in (os.path.join(tables_dir, f"{name}.parquet"), os.path.join(tables_dir, name)):
+        try:
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = missing or err
+    if name in LOGS:
         return empty_table(spark, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-class Tables:
-    """Lazy accessor for the raw tables of one folder: ``Tables(spark, d).mappers_updates``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
+    raise missing
