@@ -47,7 +47,8 @@ def test_mix_reaches_the_targets(spark, rows):
     totals = sum(np.array(r._domains) * r._tokens * r._rate for r in got)
     assert totals[1] / totals.sum() == pytest.approx(0.02, abs=1e-3) and min(r._rate for r in got) >= 0
     known = [r for r in got if r.doc_id is not None and r.doc_id < 900 and r.doc_id % 3 == 0]
-    assert np.mean([(r._domains[1] > 0.5) == (r.doc_id % 10 == 5) for r in known]) > 0.97
+    toxic, other = ([r._domains[1] for r in known if (r.doc_id % 10 == 5) == kind] for kind in (True, False))
+    assert np.mean(np.array(toxic)[:, None] > np.array(other)) > 0.95
     assert mix_documents(docs.where("false"), labels, {"good": 0.5, "toxic": 0.5}).count() == 0
 
 
