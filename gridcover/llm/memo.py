@@ -8,7 +8,7 @@ from typing import Generic, TypeVar
 
 K, V = TypeVar("K"), TypeVar("V")
 
-#: Words a process remembers at most, in up to some 350 MB.
+#: Words a process remembers at most unless told otherwise, in up to some 250 MB.
 REMEMBERED = 1_000_000
 #: Longer words are worked out each time.
 LONGEST_REMEMBERED = 64
@@ -21,8 +21,9 @@ class Memo(dict, Generic[K, V]):
     later half of what it learned makes room.
     """
 
-    def __init__(self, work_out: Callable[[K], V]):
+    def __init__(self, work_out: Callable[[K], V], most: int = REMEMBERED):
         super().__init__()
+        self.most = most
         self.work_out = work_out
 
     def __missing__(self, key: K) -> V:
@@ -30,8 +31,8 @@ class Memo(dict, Generic[K, V]):
 
     def remember(self, key: K, value: V) -> V:
         if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                for late in list(self)[REMEMBERED // 2 :]:
+            if len(self) >= self.most:
+                for late in list(self)[self.most // 2 :]:
                     del self[late]
             self[key] = value
         return value

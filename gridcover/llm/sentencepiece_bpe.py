@@ -32,6 +32,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from gridcover.llm.memo import Memo, tokenizer_file
 
 SPACE = "▁"
+#: Words and pairs of pieces that a process remembers; with two texts for each word, in up to some 150 MB.
+REMEMBERED = 300_000
 WORDS = re.compile(r"[ \n]+[^ \n]*")
 
 
@@ -86,7 +88,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         made = set(self.automaton.values())
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in made), "") for p in made}
-        self.neighbours: Memo[tuple[str, str], bool] = Memo(lambda ab: merged_afresh(ab[0] + ab[1], self.scores) == [*ab])
+        self.neighbours: Memo[tuple[str, str], bool] = Memo(lambda ab: merged_afresh(ab[0] + ab[1], self.scores) == [*ab], REMEMBERED)
 
     def _stretch(self, text: str) -> list[str]:
         """Pieces of a stretch of known characters."""
@@ -168,7 +170,7 @@ def _encode_rows(model_file: str, with_ids: bool):
         own = codec(model_file)
         if not hasattr(own, "remembered"):
             # For each word: its ids as text, and its text again as decoded from the ids.
-            own.remembered = Memo(lambda word: (",".join(map(str, ids := own.encode_word(word))), own.decode_part(ids)))
+            own.remembered = Memo(lambda word: (",".join(map(str, ids := own.encode_word(word))), own.decode_part(ids)), REMEMBERED)
         for batch in batches:
             out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []} | ({"ids": []} if with_ids else {})
             for text in batch.column(1):
