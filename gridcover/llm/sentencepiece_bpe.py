@@ -34,6 +34,8 @@ from gridcover.llm.memo import Memo, tokenizer_file
 SPACE = "▁"
 #: Words and pairs of pieces that a process remembers; with two texts for each word, in up to some 150 MB.
 REMEMBERED = 300_000
+#: Texts whose ids a task holds at once.
+TEXTS = 500
 WORDS = re.compile(r"[ \n]+[^ \n]*")
 
 
@@ -171,7 +173,7 @@ def _encode_rows(model_file: str, with_ids: bool):
         if not hasattr(own, "remembered"):
             # For each word: its ids as text, and its text again as decoded from the ids.
             own.remembered = Memo(lambda word: (",".join(map(str, ids := own.encode_word(word))), own.decode_part(ids)), REMEMBERED)
-        for batch in batches:
+        for batch in (b.slice(a, TEXTS) for b in batches for a in range(0, b.num_rows, TEXTS)):
             out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []} | ({"ids": []} if with_ids else {})
             for text in batch.column(1):
                 found = own.remembered.all(own.words(text.as_py() or ""))
