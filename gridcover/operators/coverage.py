@@ -26,6 +26,25 @@ def either_covered() -> Column:
     return F.col("explorer_coverage") | F.col("mappers_coverage")
 
 
+def newest(flag: str = "mappers_coverage") -> Column:
+    """Aggregate: the newest time with its flag in one number, so that Spark hashes instead of sorting.
+
+    Among equal times true counts above false, and false above null.
+    """
+    return F.max(F.unix_micros("update_time") * 4 + F.when(F.col(flag), 2).when(~F.col(flag), 1).otherwise(0))
+
+
+def newest_time(code: str) -> Column:
+    """The time that :func:`newest` found."""
+    return F.timestamp_micros(F.shiftright(code, 2))
+
+
+def newest_flag(code: str) -> Column:
+    """The flag that :func:`newest` found."""
+    rank = F.col(code).bitwiseAND(F.lit(3))
+    return F.when(rank > 0, rank == 2)
+
+
 def latest_snapshot(explorer: DataFrame) -> DataFrame:
     """Rows in the UTC hour of the newest run; two runs in that hour both count."""
     start = explorer.agg(F.date_trunc("hour", F.max("update_time"))).scalar()
@@ -42,15 +61,10 @@ def latest_observation(mappers: DataFrame) -> DataFrame:
 def current_observation(mappers: DataFrame) -> DataFrame:
     """One row per cell: its newest time, true if any row at that time is true.
 
-    One aggregate: the maximum of (time, flag) orders by time first and puts
-    true above false among ties.
+    One aggregate, which combines map-side.
     """
-    latest = (
-        mappers.where(F.col("h3_index").isNotNull())
-        .groupBy("h3_index")
-        .agg(F.max(F.struct("update_time", "mappers_coverage")).alias("_m"))
-    )
-    return latest.select("h3_index", F.col("_m.mappers_coverage").alias("mappers_coverage"), F.col("_m.update_time").alias("update_time"))
+    latest = mappers.where(F.col("h3_index").isNotNull()).groupBy("h3_index").agg(newest().alias("_m"))
+    return latest.select("h3_index", newest_flag("_m").alias("mappers_coverage"), newest_time("_m").alias("update_time"))
 
 
 def fuse_coverage(explorer: DataFrame, mappers: DataFrame) -> DataFrame:

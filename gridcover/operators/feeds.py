@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcover.functions import cells as C
+from gridcover.operators.coverage import current_observation, newest, newest_flag, newest_time
 
 ENTRY_FIELDS = ["address", "name", "owner", "location_hex", "online", "timestamp_added"]
 
@@ -115,30 +116,25 @@ def daily_survey_activity(mappers: DataFrame) -> DataFrame:
 def coverage_flips(mappers: DataFrame) -> DataFrame:
     """Cells whose status differs between their two latest survey times.
 
-    Each cell's times collapse to one flag per time; the two latest are taken
-    with ``max_by``-style aggregates, which combine map-side, so a cell with
+    The two latest times are found per cell and day first, so that a cell with
     a very long history is never gathered in one task.
     """
-    per_time = (
-        mappers.where(F.col("h3_index").isNotNull())
-        .groupBy("h3_index", "update_time")
-        .agg(F.bool_or("mappers_coverage").alias("flag"))
-    )
-    last = per_time.groupBy("h3_index").agg(F.max(F.struct("update_time", "flag")).alias("_l"))
-    prev = (
-        per_time.join(last, "h3_index")
-        .where(F.col("update_time") < F.col("_l.update_time"))
-        .groupBy("h3_index")
-        .agg(F.max(F.struct("update_time", "flag")).alias("_p"))
-    )
-    both = last.join(prev, "h3_index").where(F.col("_l.flag") != F.col("_p.flag"))
-    return both.select(
+    rows = mappers.where(F.col("h3_index").isNotNull()).withColumn("_day", F.to_date("update_time"))
+    per_time = rows.groupBy("h3_index", "_day", "update_time").agg(newest().alias("_code"))
+    last = per_time.groupBy("h3_index", "_day").agg(F.max("_code").alias("_last"))
+    before = per_time.join(last, ["h3_index", "_day"]).where(F.col("_code") < F.col("_last"))
+    before = before.groupBy("h3_index", "_day").agg(F.max("_code").alias("_code"))
+    codes = last.select("h3_index", F.col("_last").alias("_code")).unionByName(before.select("h3_index", "_code"))
+    two = codes.groupBy("h3_index").agg(F.sort_array(F.collect_list("_code"), asc=False).alias("_c"))  # at most two a day
+    both = two.select("h3_index", F.get("_c", F.lit(0)).alias("_l"), F.get("_c", F.lit(1)).alias("_p"))
+    both = both.select("h3_index", newest_time("_l").alias("_lt"), newest_flag("_l").alias("_lf"), newest_time("_p").alias("_pt"), newest_flag("_p").alias("_pf"))
+    return both.where(F.col("_lf") != F.col("_pf")).select(
         "h3_index",
-        F.col("_p.update_time").alias("previous_time"),
-        F.col("_p.flag").alias("previous_flag"),
-        F.col("_l.update_time").alias("update_time"),
-        F.col("_l.flag").alias("mappers_coverage"),
-        F.when(F.col("_p.flag"), "lost").otherwise("gained").alias("change"),
+        F.col("_pt").alias("previous_time"),
+        F.col("_pf").alias("previous_flag"),
+        F.col("_lt").alias("update_time"),
+        F.col("_lf").alias("mappers_coverage"),
+        F.when(F.col("_pf"), "lost").otherwise("gained").alias("change"),
     )
 
 
@@ -221,8 +217,7 @@ def merge_status(current: DataFrame, updates: DataFrame) -> DataFrame:
     both = current.select("h3_index", "mappers_coverage", "update_time").unionByName(
         updates.select("h3_index", "mappers_coverage", "update_time")
     )
-    merged = both.where(F.col("h3_index").isNotNull()).groupBy("h3_index").agg(F.max(F.struct("update_time", "mappers_coverage")).alias("_m"))
-    return merged.select("h3_index", F.col("_m.mappers_coverage").alias("mappers_coverage"), F.col("_m.update_time").alias("update_time"))
+    return current_observation(both)
 
 
 # Reference SQL over the landed tables, in the plain relational shape of each question.

@@ -2,10 +2,8 @@
 
 Both logs are append-only, so the state at a moment is the state computed
 over the rows at or before it.  The daily trend evaluates every day at once:
-each cell's uplink state is carried forward from the day of each survey to
-the day before its next one, the hotspot state of each day is the newest
-snapshot hour at its end, and the per-day sums are one grouped aggregate
-rather than one job per day.
+it finds the days on which a cell's state changes, sums the changes per region
+and day, and adds them up over the days.
 """
 
 from __future__ import annotations
@@ -19,11 +17,6 @@ from gridcover.operators import reports as P
 
 
 
-def _end_of_day(day):
-    """The last microsecond of a date's UTC day."""
-    return F.to_timestamp(F.date_add(day, 1)) - F.expr("INTERVAL '0.000001' SECOND")
-
-
 def coverage_as_of(explorer: DataFrame, mappers: DataFrame, geopop: DataFrame, population: DataFrame, when) -> DataFrame:
     """region_stats over the log rows at or before ``when``."""
     fused = V.fuse_coverage(V.as_of(explorer, when), V.as_of(mappers, when))
@@ -51,53 +44,44 @@ def coverage_change_between(explorer: DataFrame, mappers: DataFrame, geopop: Dat
     )
 
 
-def coverage_trend_daily(explorer: DataFrame, mappers: DataFrame, geopop: DataFrame, population: DataFrame) -> DataFrame:
-    """region_stats as of the end of every day of the uplink log's span."""
-    known = mappers.where(F.col("h3_index").isNotNull())
-    span = mappers.agg(F.min(F.to_date("update_time")).alias("lo"), F.max(F.to_date("update_time")).alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    last_day = span.select("hi").scalar()
+def _state_changes(explorer: DataFrame, mappers: DataFrame, last_day) -> DataFrame:
+    """(h3_index, day, rows, covered): by how much a cell's survey and its coverage change on a day; +1, 0 or -1 each."""
+    surveys = mappers.where(F.col("h3_index").isNotNull()).groupBy("h3_index", F.to_date("update_time").alias("day")).agg(V.newest().alias("_m"))
 
-    # Uplink state: each cell's last (time, flag) per survey day, held until its next survey day.
-    per_day = known.groupBy("h3_index", F.to_date("update_time").alias("d")).agg(
-        F.max(F.struct("update_time", "mappers_coverage")).alias("_m")
-    )
-    nxt = F.lead("d").over(Window.partitionBy("h3_index").orderBy("d"))
-    held = per_day.withColumn("_until", F.coalesce(F.date_sub(nxt, 1), last_day))
-    m_state = held.select(
-        "h3_index", F.explode(F.sequence("d", "_until")).alias("day"), F.col("_m.mappers_coverage").alias("mappers_coverage")
-    )
+    # The last snapshot of a day holds until the next day that has one: one row a day.
+    hour = F.date_trunc("hour", "update_time")
+    shots = explorer.groupBy(F.to_date("update_time").alias("day")).agg(F.max(hour).alias("_hour"))
+    shots = shots.withColumn("_next", F.lead("day").over(Window.orderBy("day")))
+    held = explorer.where("explorer_coverage").select("h3_index", hour.alias("_hour")).distinct().join(F.broadcast(shots), "_hour")
+    turns = held.select("h3_index", F.inline(F.array(F.struct(F.col("day"), F.lit(1).alias("_e")), F.struct(F.col("_next").alias("day"), F.lit(-1).alias("_e")))))
 
-    # Hotspot state: the newest snapshot hour at the end of each day (one row per day).
-    hours = explorer.select(F.date_trunc("hour", "update_time").alias("hour")).distinct()
-    day_hour = (
-        days.join(hours, F.col("hour") <= _end_of_day(F.col("day")))
-        .groupBy("day")
-        .agg(F.max("hour").alias("hour"))
-    )
-    e_rows = explorer.select("h3_index", "explorer_coverage", "update_time", F.date_trunc("hour", "update_time").alias("_h"))
-    e_state = (
-        e_rows.join(F.broadcast(day_hour), (F.col("update_time") >= F.col("hour")) & (F.col("update_time") <= _end_of_day(F.col("day"))))
-        .groupBy("h3_index", "day")
-        .agg(F.bool_or("explorer_coverage").alias("explorer_coverage"))
-    )
+    events = surveys.withColumn("_e", F.lit(0)).unionByName(turns.withColumn("_m", F.lit(None).cast("long"))).where(F.col("day") <= last_day)
+    events = events.groupBy("h3_index", "day").agg(F.max("_m").alias("_m"), F.sum("_e").alias("_e"))
+    so_far = Window.partitionBy("h3_index").orderBy("day")
+    state = events.withColumns({"_m": F.last("_m", ignorenulls=True).over(so_far), "_e": F.sum("_e").over(so_far)}).where(F.col("_m").isNotNull())
+    state = state.select("h3_index", "day", (V.newest_flag("_m") | (F.col("_e") > 0)).cast("int").alias("_now"))
+    before = F.lag("_now").over(so_far)
+    changes = state.select("h3_index", "day", F.when(before.isNull(), 1).otherwise(0).alias("rows"), (F.col("_now") - F.coalesce(before, F.lit(0))).alias("covered"))
+    return changes.where("rows <> 0 OR covered <> 0")
 
-    fused = m_state.join(e_state, ["h3_index", "day"], "left").select(
-        "h3_index", "day", (F.col("mappers_coverage") | F.coalesce("explorer_coverage", F.lit(False))).alias("_cov")
-    )
+
+def coverage_trend_daily(explorer: DataFrame, mappers: DataFrame, geopop: DataFrame, population: DataFrame) -> DataFrame:
+    """region_stats as of the end of every day of the uplink log's span."""
+    last_day = mappers.agg(F.max(F.to_date("update_time"))).scalar()
     cells = geopop.select("region", "h3_index").distinct()
-    rows = fused.join(cells, "h3_index").join(population.select("h3_index", "population"), "h3_index", "left")
-    stats = rows.rollup("day", "region").agg(
-        F.grouping_id().alias("_g"),
-        F.count("*").alias("h3_indices"),
-        F.sum("population").cast("long").alias("pop_total"),
-        F.coalesce(F.sum(F.when(F.col("_cov"), F.col("population"))), F.lit(0)).cast("long").alias("pop_cover"),
+    people = population.groupBy("h3_index").agg(F.count("*").alias("_n"), F.sum("population").alias("_p"))
+    rows = _state_changes(explorer, mappers, last_day).join(cells, "h3_index").join(people, "h3_index", "left")
+    per_day = rows.groupBy("region", "day").agg(
+        F.sum(F.col("rows") * F.coalesce("_n", F.lit(1))).alias("n"),
+        F.sum(F.col("rows") * F.col("_p")).alias("total"),
+        F.sum(F.col("covered") * F.col("_p")).alias("covered"),
     )
-    return stats.where(F.col("_g") < 3).select(
-        "day",
-        F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("region")).alias("region"),
-        "h3_indices",
-        "pop_total",
-        "pop_cover",
-        P.percent("pop_cover", "pop_total").alias("percent"),
+    # From here on there is one row a region and day.
+    both = per_day.withColumn("region", F.explode(F.array("region", F.lit("total")))).groupBy("region", "day").agg(*(F.sum(c).alias(c) for c in ("n", "total", "covered")))
+    so_far = Window.partitionBy("region").orderBy("day")
+    sums = both.select(
+        "region", "day", F.date_sub(F.lead("day").over(so_far), 1).alias("_until"), F.sum("n").over(so_far).alias("h3_indices"),
+        F.sum("total").over(so_far).cast("long").alias("pop_total"), F.coalesce(F.sum("covered").over(so_far), F.lit(0)).cast("long").alias("pop_cover"),
     )
+    days = F.explode(F.sequence("day", F.coalesce("_until", last_day)))
+    return sums.select(days.alias("day"), "region", "h3_indices", "pop_total", "pop_cover", P.percent("pop_cover", "pop_total").alias("percent"))

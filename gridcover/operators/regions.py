@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gridcover.operators.spatial import DEFAULT_TILE_DEG, contains_points
 
@@ -40,6 +39,18 @@ PROFILES: dict[str, RegionProfile] = {
     "australia": RegionProfile("australia", "au_lgas", None, "au_states", "code", "state", "local_government_area", "Australia", True, True),
 }
 
+@dataclass(frozen=True)
+class AreaSet:
+    """A further region made of chosen areas of one boundary layer."""
+
+    name: str
+    layer: str
+    codes: tuple[str, ...]
+
+
+SOUTH = AreaSet("south", "world", ("BRA", "FJI", "ZAF"))
+
+
 # The world profile: countries of the world layer; surveys and reports skip it.
 WORLD_LAYER = "world"
 
@@ -148,6 +159,20 @@ def assign_cells_to_countries(cell_areas: DataFrame, population: DataFrame, boun
     )
 
 
+def area_set_facts(areas: AreaSet, shapes: DataFrame, cell_areas: DataFrame, population: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Fact rows of a further region: each cell with the chosen areas that contain it.
+
+    A layer or code that ``shapes``, the landed boundary table, lacks fails the job.
+    """
+    chosen = (F.col("layer") == areas.layer) & F.col("code").isin(*areas.codes)
+    unknown = set(areas.codes) - {r.code for r in shapes.where(chosen).select("code").distinct().collect()}
+    if unknown or not areas.codes:
+        raise ValueError(f"region {areas.name}: layer {areas.layer!r} has no area {', '.join(sorted(unknown)) or 'chosen'}")
+    features = boundaries.where(chosen).select("feature_id", F.col("code").alias("area_code"), F.col("name").alias("area_name"))
+    facts = cell_areas.select("fid", "feature_id").join(features, "feature_id").join(population.select("fid", "h3_index", "population"), "fid")
+    return facts.select(F.lit(areas.name).alias("region"), "fid", "h3_index", "area_code", "area_name", "population")
+
+
 def unassigned_populated_cells(population: DataFrame, geopop: DataFrame) -> DataFrame:
     """Loaded cells that fall in no area of any region."""
     return population.join(geopop.select("fid"), "fid", "left_anti").select("fid", "h3_index", "population", "lon", "lat")
@@ -164,9 +189,3 @@ def cells_in_two_regions(geopop: DataFrame) -> DataFrame:
 def region_row_counts(geopop: DataFrame) -> DataFrame:
     """Rows per region of the fact table."""
     return geopop.groupBy("region").agg(F.count("*").alias("rows"))
-
-
-def first_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Rows ranked first per key; a small helper for lookups of bounded size."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

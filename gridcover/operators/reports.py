@@ -53,6 +53,12 @@ def region_stats(recent: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_area(facts: DataFrame, fused: DataFrame) -> DataFrame:
+    """Covered and total surveyed population per area of a region made of chosen areas."""
+    sums = facts.join(fused, "h3_index").groupBy("region", "area_code").agg(F.min("area_name").alias("area_name"), *_sums())
+    return sums.select("region", "area_code", "area_name", "covered", "total", percent("covered", "total").alias("percent"))
+
+
 def adm1_names(dims: DataFrame) -> DataFrame:
     """(region, adm1_code, adm1_name) for codes with a name."""
     return dims.where(F.col("adm1_name").isNotNull()).groupBy("region", "adm1_code").agg(F.min("adm1_name").alias("adm1_name"))

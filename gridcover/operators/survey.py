@@ -137,8 +137,11 @@ def child_cells(cells: DataFrame, col: str = "h3_index") -> DataFrame:
 
 
 def classify_uplink_replies(replies: DataFrame) -> DataFrame:
-    """Each distinct reply as covered, uncovered or retry, with its parent cell."""
-    return classify_reply_rows(replies.dropDuplicates(["reply_id"]))
+    """Each distinct reply as covered, uncovered or retry, with its parent cell.
+
+    Repeats go after the classification, so that no reply body is shuffled.
+    """
+    return classify_reply_rows(replies).dropDuplicates(["reply_id"])
 
 
 def classify_reply_rows(once: DataFrame) -> DataFrame:
@@ -249,10 +252,33 @@ def reply_status_summary(classified: DataFrame) -> DataFrame:
 
 def late_replies(replies: DataFrame, lag_seconds: float = 3600.0) -> DataFrame:
     """Replies that landed more than ``lag_seconds`` after they were fetched."""
-    once = replies.dropDuplicates(["reply_id"])
     delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1e6)
-    return once.withColumn("delay_s", delay).where(F.col("delay_s") > lag_seconds).select(
-        "reply_id", "probe_id", "child_index", "fetched_at", "landed_at", "delay_s"
+    late = replies.withColumn("delay_s", delay).where(F.col("delay_s") > lag_seconds)
+    return late.select("reply_id", "probe_id", "child_index", "fetched_at", "landed_at", "delay_s").dropDuplicates(["reply_id"])
+
+
+def uplink_signal_by_cell(replies: DataFrame) -> DataFrame:
+    """Uplinks heard per parent cell: distinct uplinks and hotspots, best signal, first and last time.
+
+    An uplink without an id is left out; a value that cannot be read is skipped.
+    """
+    heard = F.from_json(F.element_at(F.from_json("body", "map<string,string>"), F.lit("uplinks")), "array<string>")
+    parent = C.to_hex(C.parent(C.to_long(F.col("child_index")), 9))
+    answers = replies.where((F.col("status") == 200) & F.trim("body").startswith("{")).select(parent.alias("h3_index"), F.explode(heard).alias("_u"))
+    fields = answers.select("h3_index", F.from_json("_u", "map<string,string>").alias("_u"))
+    field = lambda name: F.element_at("_u", F.lit(name))
+    number = lambda name: F.nanvl(field(name).try_cast("double"), F.lit(None).cast("double"))
+    rows = fields.select(
+        "h3_index", field("id").alias("id"), field("hotspot_name").alias("hotspot"), number("rssi").alias("rssi"), number("snr").alias("snr"),
+        field("timestamp").try_cast("timestamp").alias("heard"),
+    )
+    return rows.where(F.col("h3_index").isNotNull() & F.col("id").isNotNull()).groupBy("h3_index").agg(
+        F.count_distinct("id").alias("uplinks"),
+        F.count_distinct("hotspot").alias("hotspots"),
+        F.max("rssi").alias("best_rssi"),
+        F.max("snr").alias("best_snr"),
+        F.min("heard").alias("first_heard"),
+        F.max("heard").alias("last_heard"),
     )
 
 
