@@ -8,8 +8,11 @@ later jobs start from stored Parquet rather than from the whole lineage
 (which also survives the loss of executors), exactly as the fact table is
 stored once and the reports are views over it.
 
-The folder lives under the shared checkpoint folder the cluster names in
-``spark.checkpoint.dir`` unless a root is given.
+The session setting ``spark.gridcover.root`` names a lasting folder for all
+tables.  Ingested log rows then stay for later sessions, every job reads them
+with the landed logs, and reports lie under ``<root>/reports/<name>``.
+Without the setting the folder lives under the shared checkpoint folder that
+the cluster names in ``spark.checkpoint.dir``, and serves one session.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None, tile_deg: float = DEFAULT_TILE_DEG):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.lasting = root is not None
         self.root = root or work_dir(spark, "catalog")
         self.tile_deg = tile_deg
         self._done: dict[str, DataFrame] = {}
@@ -119,7 +123,8 @@ class Catalog:
         return self._stored("area_dimensions", lambda: R.area_dimensions(self.boundaries(), self.country_codes()))
 
 
-_CATALOGS: dict[tuple[str, str], Catalog] = {}
+ROOT_SETTING = "spark.gridcover.root"
+_CATALOGS: dict[tuple[str, str, str | None], Catalog] = {}
 
 
 def catalog_for(spark: SparkSession, tables_dir: str) -> Catalog:
@@ -129,7 +134,8 @@ def catalog_for(spark: SparkSession, tables_dir: str) -> Catalog:
         # A local session without a configured folder keeps its tables in a
         # fresh temporary folder; a cluster must name a shared one.
         ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="gridcover-"))
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir)
+    root = spark.conf.get(ROOT_SETTING, None)
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir, root)
     if key not in _CATALOGS:
-        _CATALOGS[key] = Catalog(spark, tables_dir)
+        _CATALOGS[key] = Catalog(spark, tables_dir, root)
     return _CATALOGS[key]

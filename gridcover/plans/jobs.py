@@ -23,6 +23,7 @@ from gridcover.operators import coverage as V
 from gridcover.operators import feeds as H
 from gridcover.operators import history as Y
 from gridcover.operators import loading as L
+from gridcover.operators import reach as N
 from gridcover.operators import regions as R
 from gridcover.operators import reports as P
 from gridcover.operators import shapes as S
@@ -54,13 +55,15 @@ def _cat(spark: SparkSession, tables_dir: str) -> Catalog:
 
 
 def explorer_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed hotspot snapshot log, read with its declared schema (empty when missing)."""
-    return _cat(spark, tables_dir).raw("explorer_updates")
+    """The hotspot snapshot log (empty when missing), with ingested rows where tables last."""
+    c = _cat(spark, tables_dir)
+    return _explorer_after_ingest(c) if c.lasting else c.raw("explorer_updates")
 
 
 def mappers_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed uplink observation log, read with its declared schema (empty when missing)."""
-    return _cat(spark, tables_dir).raw("mappers_updates")
+    """The uplink observation log (empty when missing), with ingested rows where tables last."""
+    c = _cat(spark, tables_dir)
+    return _mappers_after_ingest(c) if c.lasting else c.raw("mappers_updates")
 
 
 def _explorer_after_ingest(c: Catalog) -> DataFrame:
@@ -312,11 +315,18 @@ def coverage_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Y.coverage_trend_daily(explorer_log(spark, tables_dir), mappers_log(spark, tables_dir), c.geopop(), c.population())
 
 
-REPORT_SETS = {
-    "most_recent": most_recent,
-    "covered_hexes": covered_cells,
-    "region_stats": region_stats,
-}
+def add_region(spark: SparkSession, tables_dir: str, areas: R.AreaSet = R.SOUTH) -> DataFrame:
+    """Store the fact rows of a further region, made of chosen areas, and report its coverage per area."""
+    c = _cat(spark, tables_dir)
+    facts = R.area_set_facts(areas, c.raw("area_shapes"), c.cell_areas(), c.population(), c.boundaries())
+    stored = replace_table(facts, c.path(f"facts_{areas.name}"), sort_by=["area_code", "h3_index"])
+    return P.coverage_by_area(stored, fuse_coverage(spark, tables_dir))
+
+
+def compare_coverage_definitions(spark: SparkSession, tables_dir: str, reach_km: float = 5.0) -> DataFrame:
+    """Covered population per region without offline hotspots, as defined, and with cells near covered ones."""
+    people = N.cell_people(_cat(spark, tables_dir).population())
+    return N.compare_coverage_definitions(_recent(spark, tables_dir), people, offline_hotspot_cells(spark, tables_dir), covered_cells(spark, tables_dir), reach_km)
 
 
 def publish_coverage_reports(spark: SparkSession, tables_dir: str, regions=None, as_of: str | None = None) -> DataFrame:
@@ -331,19 +341,19 @@ def publish_coverage_reports(spark: SparkSession, tables_dir: str, regions=None,
         ex, mp = V.as_of(ex, as_of), V.as_of(mp, as_of)
     geopop = c.geopop().where(F.col("region").isin(*chosen))
     fused = V.fuse_coverage(ex, mp)
-    recent = V.most_recent(fused, geopop)
-    coverage = V.geopop_coverage(geopop, recent)
+    # The other reports start from these two stored tables.
+    recent = replace_table(V.most_recent(fused, geopop), c.path("reports/most_recent"))
+    coverage = replace_table(V.geopop_coverage(geopop, recent), c.path("reports/geopop_coverage"), sort_by=["region", "adm2_code", "h3_index"])
     dims = c.area_dimensions().where(F.col("region").isin(*chosen))
     by1 = P.coverage_by_adm1(coverage, dims)
     by2 = P.coverage_by_adm2(coverage, dims)
     reports: dict[str, DataFrame] = {
-        "most_recent": recent,
         "covered_hexes": V.covered_cells(ex, mp),
         "region_stats": P.region_stats(recent, c.population()),
     }
     for name in chosen:
         p = R.PROFILES[name]
-        reports[f"geopop_coverage_{name}"] = coverage.where(F.col("region") == name).drop("region")
+        reports[f"geopop_coverage_{name}"] = coverage.where(F.col("region") == name).drop("region").orderBy("adm2_code", "h3_index")
         reports[f"div1_{name}_by_{p.adm1_label}"] = by1.where(F.col("region") == name).drop("region")
         rows2 = by2.where(F.col("region") == name)
         if p.report_geometry:
@@ -355,7 +365,7 @@ def publish_coverage_reports(spark: SparkSession, tables_dir: str, regions=None,
         reports["div1_usa_canada_by_state_province"] = P.combine_adm1_reports(by1)
     if set(chosen) == set(R.PROFILES):
         reports["div0_global_by_country"] = P.coverage_by_country(by1, P.coverage_whole_region(coverage))
-    counts = []
+    counts = [("most_recent", recent.count())]
     for name, df in reports.items():
         stored = replace_table(df, c.path(f"reports/{name}"))
         counts.append((name, stored.count()))
@@ -466,6 +476,18 @@ def ingest_uplink_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mappers_after_ingest(c)
 
 
+def uplink_signal_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.uplink_signal_by_cell(_cat(spark, tables_dir).raw("uplink_replies"))
+
+
+def refresh_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest new crawls and replies into the logs, then publish and return region_stats over them."""
+    c = _cat(spark, tables_dir)
+    explorer, mappers = ingest_hotspot_snapshot(spark, tables_dir), ingest_uplink_replies(spark, tables_dir)
+    stats = P.region_stats(V.most_recent(V.fuse_coverage(explorer, mappers), c.geopop()), c.population())
+    return replace_table(stats, c.path("reports/region_stats")).orderBy(F.col("pop_total").asc_nulls_first(), "region")
+
+
 # ---------------------------------------------------------------- hotspots
 
 
@@ -501,6 +523,18 @@ def ingest_hotspot_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _explorer_after_ingest(c)
 
 
+def superfluous_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _cat(spark, tables_dir)
+    return N.superfluous_hotspots(c.raw("hotspot_pages"), mappers_log(spark, tables_dir), c.population())
+
+
+def plan_new_hotspots(spark: SparkSession, tables_dir: str, sites: int = 10, reach_km: float = 5.0) -> DataFrame:
+    """Each region's best cells for new hotspots, by the people without coverage that they reach."""
+    c = _cat(spark, tables_dir)
+    pairs = N.reach_pairs(c.geopop(), N.cell_people(c.population()), covered_cells(spark, tables_dir), reach_km)
+    return N.choose_sites(replace_table(pairs, c.path("reach_pairs")), sites)
+
+
 def snapshot_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.snapshot_churn(explorer_log(spark, tables_dir))
 

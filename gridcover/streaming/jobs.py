@@ -18,7 +18,7 @@ watermark, and state stays one row per probe, cell or (run, cell).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,7 @@ def _fold_probe(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         t = pdf["fetched_at"].max()
         last = t if last is None or (t is not None and t > last) else last
     decided = covered or (expected and answered >= expected)
-    state.update((covered, sorted(answered), last, bool(decided)))
+    state.update((covered, [] if decided else sorted(answered), last, bool(decided)))
     if decided:
         yield pd.DataFrame({"probe_id": [probe_id], "h3_index": [parent], "mappers_coverage": [covered], "update_time": [last]})
 
@@ -113,7 +113,7 @@ def fold_replies(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append one observation per probe to ``log_out`` as soon as its replies decide it."""
     replies = U.classify_reply_rows(landed_stream(spark, landing, "uplink_replies", max_files))
@@ -155,12 +155,6 @@ def read_current_status(spark: SparkSession, status_dir: str) -> DataFrame:
     return _read_status(spark, status_dir)
 
 
-def _status_updates(observations: DataFrame) -> DataFrame:
-    known = observations.where(F.col("h3_index").isNotNull())
-    agg = known.groupBy("h3_index").agg(F.max(F.struct("update_time", "mappers_coverage")).alias("_m"))
-    return agg.select("h3_index", F.col("_m.mappers_coverage").alias("mappers_coverage"), F.col("_m.update_time").alias("update_time"))
-
-
 def track_current_status(
     spark: SparkSession,
     landing: str,
@@ -168,10 +162,10 @@ def track_current_status(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep the newest status of every cell (ties OR-ed) in a table keyed by cell."""
-    updates = _status_updates(landed_stream(spark, landing, "mappers_updates", max_files))
+    updates = V.current_observation(landed_stream(spark, landing, "mappers_updates", max_files))
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_status(status_dir))
     return _trigger(writer, available_now, interval).start()
 
@@ -183,7 +177,7 @@ def append_hotspot_snapshots(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append each run's distinct located cells once, whatever the page arrival order."""
     pages = landed_stream(spark, landing, "hotspot_pages", max_files)
@@ -198,7 +192,7 @@ def append_hotspot_snapshots(
 def refresh_region_stats(
     spark: SparkSession,
     landing: str,
-    explorer: DataFrame,
+    explorer: Callable[[], DataFrame],
     geopop: DataFrame,
     population: DataFrame,
     status_dir: str,
@@ -206,18 +200,21 @@ def refresh_region_stats(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
-    """After each batch of observations, republish region_stats over everything seen so far."""
+    """After each batch of observations, republish region_stats over everything seen so far.
+
+    ``explorer`` opens the hotspot log; each batch calls it, so new snapshots count at once.
+    """
     upsert = _upsert_status(status_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
         status = _read_status(batch.sparkSession, status_dir)
-        recent = V.most_recent(V.fuse_coverage(explorer, status), geopop)
+        recent = V.most_recent(V.fuse_coverage(explorer(), status), geopop)
         replace_table(P.region_stats(recent, population), stats_dir)
 
-    updates = _status_updates(landed_stream(spark, landing, "mappers_updates", max_files))
+    updates = V.current_observation(landed_stream(spark, landing, "mappers_updates", max_files))
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
