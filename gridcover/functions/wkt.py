@@ -1,7 +1,8 @@
 """WKT text to ring arrays and back.
 
 A shape is ``array<array<array<struct<lon:double,lat:double>>>>``: polygons,
-their rings (outer first) and vertices.  Parsing rewrites the WKT body into
+their rings (outer first) and vertices.  Polygons of one ring are split at
+commas and blanks.  For all other text, parsing rewrites the WKT body into
 JSON with two regular expressions and reads it with ``from_json``, so it runs
 in the JVM; coordinates pass as strings and are cast with ``try_cast`` so that
 forms JSON rejects (``.5``, ``+1``, ``1e5``) still read.  Unreadable text gives
@@ -26,6 +27,7 @@ GEOM = T.ArrayType(POLYGON)
 
 _NUM = r"[-+0-9.eE]+"
 _PAIR = rf"({_NUM})\s+({_NUM})"
+_ONE_RING = r"^\s*(?i:POLYGON)\s*\(\(([-+0-9.eE, ]+)\)\)\s*$"
 
 
 def _c(col: Column | str) -> Column:
@@ -47,6 +49,21 @@ def _vertices(arr: Column) -> Column:
     )
 
 
+def _plain_vertex(text: Column) -> Column:
+    """A vertex written as two numbers with one blank between them; null otherwise."""
+    x, y = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    one_blank = F.length(x) + F.length(y) + 1 == F.length(text)
+    return F.when(one_blank, F.struct(x.try_cast("double").alias("lon"), y.try_cast("double").alias("lat")))
+
+
+def _with_plain_ring(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out``: the shape of a polygon of one ring, by far the most common text; null for anything else."""
+    ring = F.transform(F.split(F.nullif(F.regexp_extract(F.col(src), _ONE_RING, 1), F.lit("")), ","), F.trim)
+    staged = df.withColumn(out, F.transform(ring, _plain_vertex))
+    unread = F.exists(F.col(out), lambda v: v.isNull() | v.lon.isNull() | v.lat.isNull())
+    return staged.withColumn(out, F.when(~unread, F.array(F.array(F.col(out)))).cast(GEOM))
+
+
 def with_parsed(df: DataFrame, src: str, out: str, kind_out: str | None = None) -> DataFrame:
     """Add ``out``: POLYGON or MULTIPOLYGON text (any case, extra blanks) as a shape.
 
@@ -55,10 +72,11 @@ def with_parsed(df: DataFrame, src: str, out: str, kind_out: str | None = None)
     ``kind_out`` optionally keeps the upper-cased keyword.
     """
     k = kind_out or f"_{out}_kind"
-    body = F.regexp_extract(F.col(src), r"^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
-    staged = df.withColumn(k, kind(src)).withColumn(
-        f"_{out}_json", F.translate(F.regexp_replace(body, _PAIR, '["$1","$2"]'), "()", "[]")
-    )
+    plain = f"_{out}_plain"
+    staged = _with_plain_ring(df.withColumn(k, kind(src)), src, plain)
+    rest = F.when(F.col(plain).isNull(), F.col(src))
+    body = F.regexp_extract(rest, r"^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
+    staged = staged.withColumn(f"_{out}_json", F.translate(F.regexp_replace(body, _PAIR, '["$1","$2"]'), "()", "[]"))
     js = F.col(f"_{out}_json")
     nested = F.when(F.col(k) == "POLYGON", F.array(F.from_json(js, "array<array<array<string>>>"))).when(
         F.col(k) == "MULTIPOLYGON", F.from_json(js, "array<array<array<array<string>>>>")
@@ -67,8 +85,8 @@ def with_parsed(df: DataFrame, src: str, out: str, kind_out: str | None = None)
     g = F.col(f"_{out}_raw")
     bad = F.exists(g, lambda p: F.exists(p, lambda r: F.exists(r, lambda v: v.isNull() | v.lon.isNull() | v.lat.isNull())))
     empty = (F.size(g) == 0) | F.exists(g, lambda p: F.size(p) == 0) | F.exists(g, lambda p: F.exists(p, lambda r: F.size(r) == 0))
-    staged = staged.withColumn(out, F.when((js != "") & g.isNotNull() & ~bad & ~empty, g).cast(GEOM))
-    drop = [f"_{out}_json", f"_{out}_raw"] + ([] if kind_out else [k])
+    staged = staged.withColumn(out, F.coalesce(F.col(plain), F.when((js != "") & g.isNotNull() & ~bad & ~empty, g).cast(GEOM)))
+    drop = [plain, f"_{out}_json", f"_{out}_raw"] + ([] if kind_out else [k])
     return staged.drop(*drop)
 
 

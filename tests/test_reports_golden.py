@@ -90,6 +90,35 @@ def test_area_reports(tables):
     assert whole == {"USA": (500, 1000, 50.0), "Canada": (1, 16, 6.3), "Australia": (None, None, None)}
 
 
+def test_reports_built_on_area_reports(spark, tables):
+    geopop, _, explorer, mappers, dims = tables
+    cov = V.geopop_coverage(geopop, V.most_recent(V.fuse_coverage(explorer, mappers), geopop))
+    by1 = P.coverage_by_adm1(cov, dims)
+    assert [tuple(r) for r in P.combine_adm1_reports(by1).collect()] == [("BB", "Beta", 100.0), ("AA", "Alpha", 16.7), ("10", "Prov", 6.3)]
+    france = spark.createDataFrame([("europe", "FR", 5, 10, 50.0, "France")], by1.schema)
+    countries = P.coverage_by_country(by1.union(france), P.coverage_whole_region(cov)).collect()
+    assert [tuple(r) for r in countries] == [("France", 5, 10, 50.0), ("USA", 500, 1000, 50.0), ("Canada", 1, 16, 6.3), ("Australia", None, None, None)]
+    top = P.top_uncovered_areas(P.coverage_by_adm2(cov, dims), 1).collect()
+    assert sorted(map(tuple, top)) == [("canada", 1, "1001", "Div", 15, 16), ("usa", 1, "003", "Three", 300, 300)]
+
+
+def test_survey_statistics(tables):
+    geopop, _, _, mappers, _ = tables
+    stats = sorted(map(tuple, U.worklist_stats(geopop, mappers, "2022-03-06 00:00:00", 3).collect()))
+    assert stats == [("canada", 0, 2, 0, 0, None, None), ("usa", 3, 2, 1, 2, ts("2022-03-02 00:00:00"), ts("2022-03-03 00:00:00"))]
+    ages = sorted(map(tuple, U.survey_age_histogram(geopop, mappers, "2022-03-06 00:00:00").collect()))
+    assert ages == [("canada", 1, 1, 15), ("canada", 2, 1, 1), ("usa", 3, 1, 400), ("usa", 4, 1, 200)]
+
+
+def test_survey_progress(spark):
+    batches = spark.createDataFrame([("r", "c1", 1), ("r", "c2", 1), ("r", "c3", 2)], "region string, h3_index string, batch_no int")
+    folded = spark.createDataFrame(
+        [("c1", ts("2022-03-01 00:00:10")), ("c2", ts("2022-02-28 00:00:00")), ("c3", ts("2022-03-01 00:00:20"))], "h3_index string, update_time timestamp"
+    )
+    got = sorted(map(tuple, U.survey_progress(batches, folded, "2022-03-01 00:00:00").collect()))
+    assert got == [("r", 1, 2, 1, 1, 33.3, 10.0, 0.1), ("r", 2, 1, 1, 2, 66.7, 20.0, 0.1)]
+
+
 def test_worklist_and_expiry(tables):
     geopop, _, _, mappers, _ = tables
     assert [r.h3_index for r in U.unsurveyed_cells(geopop, mappers).collect()] == ["h05"]
