@@ -12,6 +12,8 @@ of documents, ids and words (int64).  All numbers are little-endian.
 
 from __future__ import annotations
 
+import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -35,6 +37,11 @@ STEP = 1024 * BLOCK
 #: Ids in a word for selectors 1 to 14; selector 0 marks an escape.
 COUNTS = np.array([1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = np.array([32, *(60 // COUNTS[1:])])
+#: Letters of ASCII and Latin-1, and marks that are no part of contractions or special tokens.
+LETTERS = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+MARKS = ".,;:!?#$%&*"
+#: A word of such letters and the marks that may follow it.
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +110,29 @@ class IdEncoder:
         ids = lambda text: self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
         # Where white space only separates, words encode alone and are remembered.
         self.separate = ids("a b\nc") == ids("a") + ids("b") + ids("c")
-        self.words: Memo[str, bytes] = Memo(lambda text: array("I", ids(text)).tobytes())
+        self.ids, self.model = ids, self.library.model
+        self.letters = self._letters_before_merging() if self.separate else {}
+        self.words: Memo[str, bytes] = Memo(self._work_out)
+
+    def _letters_before_merging(self) -> dict[int, str]:
+        """What each plain letter becomes before pieces merge; empty unless letters stay together, apart from marks."""
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        if normalizer is None or splitter is None or any(t.content.isalpha() for t in self.library.get_added_tokens_decoder().values()):
+            return {}
+        parts = lambda text: [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+        table = {ord(c): "".join(parts(c)) for c in LETTERS}
+        apart = all(self.ids("ab" + 2 * mark) == self.ids("ab") + self.ids(2 * mark) for mark in MARKS)
+        return table if apart and parts(LETTERS) == [LETTERS.translate(table)] else {}
+
+    def _work_out(self, text: str) -> bytes:
+        found = PLAIN_WORD.fullmatch(text) if self.letters else None
+        if found is None:
+            return array("I", self.ids(text)).tobytes()
+        letters, marks = found.groups()
+        if marks:
+            return self.words[letters] + self.words[marks]
+        # Merging alone takes a third of the time of the library's whole way.
+        return array("I", [token.id for token in self.model.tokenize(letters.translate(self.letters))]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, UNBROKEN.findall(text))) if self.separate else self.words.work_out(text)

@@ -75,6 +75,15 @@ def test_token_files_round_trip(spark, texts):
         assert sorted(map(tuple, got.collect())) == (want if part is docs else [])
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_equal_the_library(name):
+    own, library, draw = token_files.IdEncoder(os.path.join(TOKENIZERS, name)), Tokenizer.from_file(os.path.join(TOKENIZERS, name)), random.Random(3)
+    some = lambda letters, most: "".join(draw.choices(letters, k=draw.randrange(most)))
+    for _ in range(3000):
+        text = some(token_files.LETTERS, 12) + some(token_files.MARKS + "'\u0301", 4) + some("aé1 ", 3)
+        assert own.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_archives_round_trip_and_repeat(spark):
     pages = [(i, f"http://example.com/{i % 7} é\r\n", ["<p>a", "<p>é" * 9000, None, "", f"<p>{i}"][i % 5]) for i in range(300)]
     pages += [(299, "u", "<p>299"), (None, None, "<p>a"), (7, "u", None)]
