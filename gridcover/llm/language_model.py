@@ -1,21 +1,24 @@
 """Score documents with a log-bilinear neural language model trained by noise-contrastive estimation.
 
-Words are counted over all training documents.  The most frequent words are
-symbols of their own; other frequent words share one for the group of documents
-(such as a language) they occur in most; the rest share the last.  The network
-predicts the next symbol from the two before it: the context words' vectors,
-each through a matrix for its place, add up to a predicted vector, whose
-products with all symbol vectors give the scores.  It is trained on how often
-each symbol follows each context in the whole training text, a table whose size
-the symbols bound.  At scoring time, batched matrix products give normalised
-log-probabilities for all contexts at once, and a word's own share of its symbol
-completes its probability.
+Words are counted over all training documents.  The number of words with vectors
+of their own grows with the square root of the training text; the rest share one
+symbol.  The network predicts the next symbol from the two before it: the
+context words' vectors, each through a matrix for its place, add up to a
+predicted vector.  Symbols are the leaves of a tree of three levels, ordered by
+the group of documents (such as a language) they occur in most and by frequency.
+At each node on the way to a symbol, the products of the predicted vector with
+the vectors of the node's branches give their probabilities, so a normalised
+probability takes time with the cube root of the vocabulary.
+
+All training text is read by Spark tasks that each train a copy of the network.
+A table of their changes is then averaged, row by row, over the tasks that
+changed the row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,94 +28,161 @@ from pyspark.sql import functions as F
 from gridcover.llm.storage import stored
 from gridcover.llm.words import word_blocks
 
-#: Words with a symbol of their own, words whose group is known, and groups told apart.
-OWN_WORDS = 160
-KNOWN_WORDS = 50_000
-GROUPS = 16
-END = 0
+#: Words with vectors of their own: so many times the square root of the training tokens, and at least so many.
+WORDS_BY_ROOT = 20
+LEAST_WORDS = 50_000
+END, RARE = 0, 1
 VECTOR = 24
 #: Noise samples per training word that the objective stands for.
 NOISE = 8
-STEPS = 2500
-CONTEXTS = 512
+#: Small texts are read again until a copy has made about so many steps.
+STEPS = 100
+STEP_TOKENS = 200_000
+RATE = 0.1
+#: A task trains on at least so many tokens for each word, which bounds the table of changes by a share of the text.
+TOKENS_A_WORD = 60
+#: Rows of the network in one row of that table, and predictions worked out at once.
+PIECE = 4096
+CHUNK = 4096
 
 
-def train_network(counts: np.ndarray, steps: int = STEPS, seed: int = 0) -> dict[str, np.ndarray]:
-    """Fit the network to counts[symbol two back, symbol before, symbol].
+@dataclass
+class Network:
+    """All vectors as rows of one array: context words, the matrices of both places, then the branches of each node.
 
-    Each step draws contexts by how often they occur.  The noise part of the
-    objective is taken over all symbols at once, the mean of endless noise samples.
+    The first part of a predicted vector is always one, so that of a branch is its bias.
     """
-    n = counts.shape[0]
-    follow = counts.reshape(n * n, n)
-    often = follow.sum(axis=1)
-    noise = (follow.sum(axis=0) + 1) / (often.sum() + n)
-    draw = np.random.default_rng(seed)
-    params = {
-        "context": draw.normal(0, 0.3, (n, VECTOR)), "symbol": draw.normal(0, 0.1, (n, VECTOR)), "bias": np.log(noise),
-        "before": np.eye(VECTOR), "two_back": np.eye(VECTOR) * 0.5,
-    }
-    first, second = ({k: np.zeros_like(v) for k, v in params.items()} for _ in range(2))
-    chosen = np.searchsorted(np.cumsum(often / max(often.sum(), 1)), draw.random((steps, CONTEXTS))).clip(max=n * n - 1) if often.sum() else np.zeros((0, 1), int)
-    for t, rows in enumerate(chosen, 1):
-        a, b = params["context"][rows // n], params["context"][rows % n]
-        predicted = a @ params["two_back"] + b @ params["before"]
-        data = follow[rows] / np.maximum(often[rows], 1)[:, None]
-        scores = predicted @ params["symbol"].T + params["bias"] - np.log(NOISE * noise)
-        # Gradient of -sum(data * log s(x) + NOISE * noise * log s(-x)), s being the logistic function.
-        miss = ((data + NOISE * noise) / (1 + np.exp(-scores)) - data) / len(rows)
-        back = miss @ params["symbol"]
-        context = np.zeros_like(params["context"])
-        np.add.at(context, rows // n, back @ params["two_back"].T)
-        np.add.at(context, rows % n, back @ params["before"].T)
-        steps_of = {"context": context, "symbol": miss.T @ predicted, "bias": miss.sum(axis=0), "before": b.T @ back, "two_back": a.T @ back}
-        rate = 0.02 * (1 - t / (len(chosen) + 1))
-        for name, g in steps_of.items():
-            first[name] = 0.9 * first[name] + 0.1 * g
-            second[name] = 0.99 * second[name] + 0.01 * g * g
-            params[name] -= rate * (first[name] / (1 - 0.9**t)) / (np.sqrt(second[name] / (1 - 0.99**t)) + 1e-8)
-    return params
-
-
-def log_probabilities(params: dict[str, np.ndarray]) -> np.ndarray:
-    """log10 probability of each symbol after each pair of symbols, as one flat table."""
-    a, b = params["context"] @ params["two_back"], params["context"] @ params["before"]
-    out = np.empty((len(a), len(b), len(params["bias"])), np.float32)
-    for i, row in enumerate(a):
-        scores = (row + b) @ params["symbol"].T + params["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        out[i] = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
-    return out.ravel()
+
+    size: int
+    width: int
+    shares: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray) -> Network:
+        """A network that predicts every symbol by its count alone."""
+        n = len(counts)
+        width = next(w for w in range(2, n + 3) if w**3 >= n)
+        leaves = np.zeros(width**3)
+        leaves[:n] = counts
+        levels = [leaves.reshape(-1, width**2).sum(axis=1).reshape(1, -1), leaves.reshape(-1, width).sum(axis=1).reshape(width, -1), leaves.reshape(-1, width)]
+        shares = np.concatenate([x / np.maximum(x.sum(axis=1, keepdims=True), 1) for x in levels]).astype(np.float32)
+        draw = np.random.default_rng(0)
+        context = draw.normal(0, 0.3, (n, VECTOR))
+        return cls(n, width, shares, np.concatenate([context, np.eye(VECTOR) * 0.5, np.eye(VECTOR), np.zeros((shares.size, VECTOR))]).astype(np.float32))
+
+    def parts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the context words, both matrices and the branches by node."""
+        a, b, c = self.size, self.size + VECTOR, self.size + 2 * VECTOR
+        return rows[:a], rows[a:b], rows[b:c], rows[c:].reshape(*self.shares.shape, *rows.shape[1:])
+
+    def predicted(self, two_back: np.ndarray, before: np.ndarray) -> np.ndarray:
+        context, far, near, _ = self.parts(self.rows)
+        out = (context @ far)[two_back] + (context @ near)[before] if len(before) > self.size else context[two_back] @ far + context[before] @ near
+        out[:, 0] = 1
+        return out
+
+    def visits(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """(node, first, last, branches taken) for the nodes above sorted symbols."""
+        w = self.width
+        for first_node, under in ((0, w**3), (1, w**2), (1 + w, w)):
+            nodes, branch = first_node + symbols // under, symbols // (under // w) % w
+            bounds = np.concatenate([[0], np.flatnonzero(np.diff(nodes)) + 1, [len(nodes)]]).tolist()
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                if a < b:
+                    yield int(nodes[a]), a, b, branch[a:b]
+
+    def log_probabilities(self, two_back: np.ndarray, before: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """log10 probability of each symbol after the two before it."""
+        order = np.argsort(symbols, kind="stable")
+        predicted, branches = self.predicted(two_back[order], before[order]), self.parts(self.rows)[3]
+        found = np.zeros(len(order), np.float32)
+        for node, first, last, taken in self.visits(symbols[order]):
+            used = np.flatnonzero(self.shares[node])
+            vectors, bias, place = branches[node][used], np.log(self.shares[node][used])[:, None], np.searchsorted(used, taken)
+            for a in range(first, last, CHUNK):
+                b = min(a + CHUNK, last)
+                scores = vectors @ predicted[a:b].T
+                scores += bias
+                scores -= scores.max(axis=0)
+                own = scores[place[a - first : b - first], np.arange(b - a)]
+                found[a:b] += own - np.log(np.exp(scores, out=scores).sum(axis=0))
+        out = np.empty_like(found)
+        out[order] = found / np.float32(np.log(10))
+        return out
+
+    def step(self, squares: np.ndarray, two_back: np.ndarray, before: np.ndarray, symbols: np.ndarray) -> None:
+        """Change the rows by one adaptive gradient step; ``squares`` has the squared gradients of each row so far.
+
+        The noise part of the objective is taken over all branches at once, the mean of endless noise samples.
+        """
+        order = np.argsort(symbols, kind="stable")
+        two_back, before = two_back[order], before[order]
+        context, far, near, branches = self.parts(self.rows)
+        of_context, of_far, of_near, of_branches = self.parts(squares)
+        predicted = self.predicted(two_back, before)
+        back = np.zeros_like(predicted)
+
+        def change(rows, held, at, gradient):
+            held[at] += np.square(gradient).mean(axis=-1)
+            rows[at] -= RATE * gradient / np.sqrt(held[at] + 1)[..., None]
+
+        for node, first, last, taken in self.visits(symbols[order]):
+            vectors, noise = branches[node], NOISE * self.shares[node]
+            gradient = np.zeros_like(vectors)
+            for a in range(first, last, CHUNK):
+                b = min(a + CHUNK, last)
+                # Gradient of -sum(data * log s(x) + noise * log s(-x)), s being the logistic function.
+                miss = predicted[a:b] @ vectors.T
+                np.exp(np.subtract(np.float32(np.log(NOISE)), miss, out=miss), out=miss)
+                miss += 1
+                np.reciprocal(miss, out=miss)
+                at = np.arange(b - a), taken[a - first : b - first]
+                data = miss[at] - 1
+                miss *= noise
+                miss[at] += data
+                back[a:b] += miss @ vectors
+                gradient += miss.T @ predicted[a:b]
+            change(branches, of_branches, node, gradient)
+        back[:, 0] = 0
+        matrices = [context[two_back].T @ back, context[before].T @ back]
+        gradient = np.zeros((VECTOR, self.size), np.float32)
+        for words, matrix in ((two_back, far), (before, near)):
+            for total, part in zip(gradient, matrix @ back.T, strict=True):
+                total += np.bincount(words, part, self.size)
+        seen = np.union1d(two_back, before)
+        change(context, of_context, seen, gradient.T[seen])
+        for rows, held, gradient in ((far, of_far, matrices[0]), (near, of_near, matrices[1])):
+            change(rows, held, slice(None), gradient)
 
 
 @dataclass
 class Vocabulary:
-    """The frequent words by ascending hash, with count and symbol; sizes are bounded by the constants above."""
+    """The words with vectors of their own by ascending hash, with count and symbol."""
 
     words: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
-    size: int
     ends: int
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each word, or the number of frequent words for others."""
+        """Place of each word, or the number of words held for others."""
         n = len(self.words)
         if not n:
             return np.zeros(len(hashes), np.int64)
         at = np.searchsorted(self.words, hashes)
         return np.where(self.words[np.minimum(at, n - 1)] == hashes, at, n)
 
-    def sequences(self, places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text its words and an end: codes of (two back, before, symbol), and where each text starts."""
+    def sequences(self, places: np.ndarray, bounds: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        """For each text its words and an end: the symbols two back, before and there, and where each text starts."""
         starts = bounds + np.arange(len(bounds))
         symbols = np.full(starts[-1], END)
         inner = np.arange(len(places)) + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        symbols[inner] = np.append(self.symbols, self.size - 1)[places]
+        symbols[inner] = np.append(self.symbols, RARE)[places]
         before, two_back = np.full_like(symbols, END), np.full_like(symbols, END)
         before[1:], two_back[2:] = symbols[:-1], symbols[:-2]
         two_back[starts[:-1]] = END
-        return (two_back * self.size + before) * self.size + symbols, starts
+        return (two_back, before, symbols), starts
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,65 +209,86 @@ def count_words(training: DataFrame) -> DataFrame:
     return stored(by_group.groupBy("word").agg(F.sum("n").alias("n"), F.max_by("grp", "n").alias("grp")), "word-counts")
 
 
-def vocabulary(words: DataFrame, ends: int) -> Vocabulary:
-    """The most frequent words; those without a symbol of their own share one with their group."""
-    top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    groups = {g: i for i, g in enumerate(top.groupby("grp")["n"].sum().sort_values(ascending=False).index[:GROUPS])}
-    own = min(OWN_WORDS, len(top))
-    symbols = np.concatenate([np.arange(1, own + 1), own + 1 + top["grp"][own:].map(groups).fillna(len(groups)).to_numpy(np.int64)])
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+def vocabulary(words: DataFrame, ends: int, tokens: int) -> Vocabulary:
+    """The most frequent words, as many as the training tokens allow; symbols go by group, then by frequency."""
+    most = max(LEAST_WORDS, int(WORDS_BY_ROOT * tokens**0.5))
+    top = words.orderBy(F.desc("n"), "word").limit(most).toPandas()
+    hashes, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    symbols = np.empty(len(top), np.int64)
+    symbols[np.lexsort((np.arange(len(top)), top["grp"].astype("category").cat.codes))] = np.arange(len(top)) + RARE + 1
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], top["n"].to_numpy(np.int64)[order], symbols.astype(np.int64)[order], own + len(groups) + 3, ends)
+    return Vocabulary(hashes[order], counts[order], symbols[order], ends)
 
 
-def _count_sequences(vocab: Vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(vocab.size**3, np.int64)
+def _train_copy(vocab: Vocabulary, start: Network, passes: int):
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        held, n = [], 0
         for batch in batches:
             for hashes, bounds in word_blocks(batch.column(0)):
-                codes, n = np.unique(vocab.sequences(vocab.find(hashes), bounds)[0], return_counts=True)
-                total[codes] += n
-        codes = np.flatnonzero(total)
-        for a in range(0, len(codes), 100_000):
-            own = codes[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total[own])], ["code", "n"])
-
-    return run
-
-
-@dataclass
-class Scorer:
-    """A trained model as sent to the tasks; each process works its probability table out once."""
-
-    vocab: Vocabulary
-    params: dict[str, np.ndarray]
-    table: np.ndarray | None = field(default=None, repr=False)
-
-    def own_shares(self) -> np.ndarray:
-        """log10 of each frequent word's share of its symbol."""
-        of_symbol = np.bincount(self.vocab.symbols, self.vocab.counts, self.vocab.size)
-        return np.log10(self.vocab.counts / of_symbol[self.vocab.symbols])
+                held.append(vocab.sequences(vocab.find(hashes), bounds)[0])
+                n += len(held[-1][0])
+                if n >= STEP_TOKENS:
+                    yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+                    held, n = [], 0
+        if held:
+            yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = replace(start, rows=start.rows.copy())
+        squares = np.zeros(len(own.rows), np.float32)
+        texts = blocks(batches)
+        for _ in range(passes):
+            texts = list(texts) if passes > 1 else texts  # only small texts are read again
+            for text in texts:
+                own.step(squares, *text)
+        for a in range(0, len(squares), PIECE):
+            changed = np.flatnonzero(squares[a : a + PIECE])
+            if len(changed):
+                moved = own.rows[a + changed] - start.rows[a + changed]
+                yield pa.RecordBatch.from_arrays([pa.array([a // PIECE]), pa.array([changed.astype(np.int32).tobytes()]), pa.array([moved.tobytes()])], ["piece", "changed", "moved"])
 
-_tables: dict[bytes, np.ndarray] = {}
+    return run
 
 
-def _score_rows(model: Scorer):
+def _mean_change(table: pa.Table) -> pa.Table:
+    """Mean change of each row in a piece over the copies that changed it, added up in a fixed order."""
+    total, copies = np.zeros((PIECE, VECTOR)), np.zeros(PIECE)
+    for row in sorted(table.select(["copy", "changed", "moved"]).to_pylist(), key=lambda r: r["copy"]):
+        at = np.frombuffer(row["changed"], np.int32)
+        total[at] += np.frombuffer(row["moved"], np.float32).reshape(-1, VECTOR)
+        copies[at] += 1
+    mean = (total / np.maximum(copies, 1)[:, None]).astype(np.float32)
+    return pa.table({"piece": table["piece"][:1], "moved": pa.array([mean.tobytes()])})
+
+
+def train_network(training: DataFrame, vocab: Vocabulary, tokens: int) -> Network:
+    """Train on all texts of a column; ``tokens`` is their number of words and ends."""
+    counts = np.zeros(len(vocab.words) + 2)
+    counts[vocab.symbols] = vocab.counts
+    counts[[END, RARE]] = vocab.ends + 1, tokens - vocab.ends - vocab.counts.sum() + 1
+    start = Network.untrained(counts)
+    copies = max(1, tokens // (TOKENS_A_WORD * len(counts)))
+    passes = max(1, round(STEPS * STEP_TOKENS * copies / max(tokens, 1))) if tokens < STEPS * STEP_TOKENS else 1
+    trained = training.coalesce(copies).mapInArrow(_train_copy(vocab, start, min(passes, STEPS)), "piece long, changed binary, moved binary")
+    changes = trained.withColumn("copy", F.spark_partition_id()).groupBy("piece").applyInArrow(_mean_change, "piece long, moved binary")
+    rows = start.rows.copy()
+    for piece, moved in changes.toLocalIterator():
+        own = rows[piece * PIECE : (piece + 1) * PIECE]
+        own += np.frombuffer(moved, np.float32).reshape(-1, VECTOR)[: len(own)]
+    return replace(start, rows=rows)
+
+
+def _score_rows(vocab: Vocabulary, network: Network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = model.params["bias"].tobytes()
-        if key not in _tables:
-            _tables.clear()
-            _tables[key] = log_probabilities(model.params)
-        table, vocab = _tables[key], model.vocab
-        shares, known = np.append(model.own_shares(), 0.0), np.append(np.log10(vocab.counts + 1), 0.0)
+        known = np.append(np.log10(vocab.counts + 1), 0.0)
         sums = lambda values, bounds: np.diff(np.append(0.0, np.cumsum(values))[bounds])
         for batch in batches:
             out: list[list[np.ndarray]] = [[], [], [], [], []]
             for hashes, bounds in word_blocks(batch.column(2)):
                 places = vocab.find(hashes)
-                codes, starts = vocab.sequences(places, bounds)
+                symbols, starts = vocab.sequences(places, bounds)
                 rare = places == len(vocab.words)
-                found = (np.diff(starts), sums(~rare, bounds), sums(known[places], bounds) + np.log10(vocab.ends + 1), sums(table[codes].astype(float), starts) + sums(shares[places], bounds), (hashes[rare], sums(rare, bounds)))
+                found = (np.diff(starts), sums(~rare, bounds), sums(known[places], bounds) + np.log10(vocab.ends + 1), sums(network.log_probabilities(*symbols).astype(float), starts), (hashes[rare], sums(rare, bounds)))
                 for held, x in zip(out, found, strict=True):
                     held.append(x)
             if not out[0]:
@@ -230,16 +321,13 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     words, ends = count_words(training), training.count()
     n, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, kinds = n + ends, kinds + (ends > 0)
-    vocab = vocabulary(words, ends)
+    vocab = vocabulary(words, ends, n)
 
-    codes = training.select("text").mapInArrow(_count_sequences(vocab), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(vocab.size**3, np.float32)
-    counts[codes["code"].to_numpy()] = codes["n"].to_numpy()
-    model = Scorer(vocab, train_network(counts.reshape((vocab.size,) * 3)))
-    scored = rows.select("id", "held_out", "text").mapInArrow(_score_rows(model), f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>")
+    network = train_network(training.select("text"), vocab, n)
+    scored = rows.select("id", "held_out", "text").mapInArrow(_score_rows(vocab, network), f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
 
-    # Rare words share the last symbol by their counts; words seen once tell how much to leave for unseen ones.
+    # Rare words share one symbol by their counts; words seen once tell how much to leave for unseen ones.
     held = int(vocab.counts.sum())
     n_rare = n - ends - held
     once = words.where("n = 1").count() if n_rare else 0

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcover.llm.language_model import log_probabilities, score_documents, train_network
+from gridcover.llm.language_model import Network, score_documents
 from gridcover.llm.mixing import mix_documents
 from gridcover.llm.quality import score_quality
 
@@ -66,11 +66,30 @@ def test_language_model(spark, rows):
     assert score_documents(docs.where("false"), F.lit(False)).count() == 0
 
 
+def test_language_model_tells_all_words_apart(spark):
+    """Each of 600 equally frequent words has one that follows it, which the model has to learn for all of them."""
+    draw = np.random.default_rng(1)
+    follower = np.roll(order := draw.permutation(600), -1)[np.argsort(order)]
+    texts = []
+    for i in range(1400):
+        words = [int(draw.integers(600))]
+        while len(words) < 80:
+            words.append(int(follower[words[-1]]))
+        texts.append((i, " ".join(f"w{w}" for w in words), "a", 0))
+    held = score_documents(spark.createDataFrame(texts, SCHEMA), F.col("doc_id") % 7 == 2).where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert held > -0.7  # frequencies alone give -2.8
+
+
 def test_network_learns_normalised_probabilities():
-    counts = np.zeros((4, 4, 4), np.float32)
+    counts = np.zeros((4, 4, 4), int)
     for a in range(4):
         for b in range(4):
             counts[a, b] = [5, 5, 5, 5]
             counts[a, b, (b + 1) % 4] += 100 + 50 * (a == b)
-    table = 10 ** log_probabilities(train_network(counts)).reshape(4, 4, 4)
+    triples = np.indices(counts.shape).reshape(3, -1)
+    network = Network.untrained(counts.sum(axis=(0, 1)))
+    squares = np.zeros(len(network.rows), np.float32)
+    for _ in range(200):
+        network.step(squares, *np.repeat(triples, counts.ravel(), axis=1))
+    table = 10 ** network.log_probabilities(*triples).reshape(4, 4, 4)
     assert np.allclose(table.sum(axis=2), 1, atol=1e-4) and (table.argmax(axis=2) == (np.arange(4) + 1) % 4).all()
