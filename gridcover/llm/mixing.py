@@ -12,6 +12,7 @@ suffice.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ TRAINING_DOCS = 16_000
 #: Steps end when each domain is this close to its target, as a share of all tokens.
 TOLERANCE = 1e-4
 MOST_STEPS = 40
-#: A document appears at most so often, however little of its domain there is.
-HIGHEST_RATE = 4.0
+#: They also end when a step moves no domain by more than this share.
+STANDSTILL = 1e-7
 #: Domains of the labels: good text, poor text, and toxic text of either quality.
 LABEL_WEIGHTS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
 
@@ -57,6 +58,9 @@ def fit_rates(rows: DataFrame, weights: list[float], anchor: int = 0) -> Column:
     """Rate of each document as an expression on its ``_domains``, from rows with ``_tokens`` and ``_domains``.
 
     The budget of tokens is set so that the ``anchor`` domain keeps its tokens.
+    Rates have no upper bound, so a rare domain reaches its target too.  A
+    target may still be out of reach if no document belongs to its domain
+    enough; a warning then names the totals.
     """
     k, p = len(weights), [F.get("_domains", F.lit(j)) for j in range(len(weights))]
     sums = lambda *parts: np.array([x or 0.0 for x in rows.agg(*(F.sum(x) for x in parts)).first()], dtype=float)
@@ -66,16 +70,26 @@ def fit_rates(rows: DataFrame, weights: list[float], anchor: int = 0) -> Column:
     scale = np.linalg.pinv(joint, hermitian=True)
     rate, held, before = F.lit(1.0), total, np.full(k, np.inf)
     for _ in range(MOST_STEPS):
-        if min(np.abs(held - target).max(), np.abs(held - before).max()) <= TOLERANCE * total.sum():
-            break  # on target, or as near as the bounds on the rates allow
+        if np.abs(held - target).max() <= TOLERANCE * total.sum() or np.abs(held - before).max() <= STANDSTILL * total.sum():
+            break  # on target, or as near as rates of at least zero allow
         before = held
         step = scale @ (held - target)
         moved = rate - sum((x * float(s) for x, s in zip(p, step, strict=True)), F.lit(0.0))
-        rate = F.least(F.lit(HIGHEST_RATE), F.greatest(F.lit(0.0), moved))
+        rate = F.greatest(F.lit(0.0), moved)
         held = sums(*(F.col("_tokens") * x * rate for x in p))
+    if np.abs(held - target).max() > TOLERANCE * total.sum():
+        warnings.warn(f"domains have {held.round().tolist()} tokens instead of {target.round().tolist()}", stacklevel=2)
     return rate
 
 
+def reached_weights(mixed: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """(domain, weight, reached) for a result of ``mix_documents``: the target share of each domain and its share of the expected tokens."""
+    held = mixed.select(F.posexplode("_domains").alias("place", "p"), (F.col("_tokens") * F.col("_rate")).alias("n")).groupBy("place").agg(F.sum(F.col("p") * F.col("n")).alias("n"))
+    found = {r.place: r.n or 0.0 for r in held.collect()}
+    total, whole = sum(found.values()) or 1.0, sum(weights.values())
+    return mixed.sparkSession.createDataFrame([(name, w / whole, found.get(j, 0.0) / total) for j, (name, w) in enumerate(weights.items())], "domain string, weight double, reached double")
+
+
 def mix_documents(docs: DataFrame, labels: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
     """Give every document a rate so that the expected tokens of the domains have the given weights.
 

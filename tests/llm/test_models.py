@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcover.llm.language_model import Network, score_documents
-from gridcover.llm.mixing import mix_documents
+from gridcover.llm.mixing import fit_rates, mix_documents, reached_weights
 from gridcover.llm.quality import score_quality
 
 SCHEMA = "doc_id long, text string, lang string, _keep int"
@@ -52,6 +52,13 @@ def test_mix_reaches_the_targets(spark, rows):
     assert mix_documents(docs.where("false"), labels, {"good": 0.5, "toxic": 0.5}).count() == 0
 
 
+@pytest.mark.parametrize("weights", [{"good": 0.5, "toxic": 0.5}, {"good": 0.98, "toxic": 0.02}])
+def test_mix_reaches_targets_of_a_rare_domain(spark, weights):
+    docs = spark.range(4000).select((50 + F.col("id") % 100).alias("_tokens"), F.when(F.col("id") % 1000 == 7, F.array(F.lit(0.1), F.lit(0.9))).otherwise(F.array(F.lit(0.999), F.lit(0.001))).alias("_domains"))
+    got = reached_weights(docs.withColumn("_rate", fit_rates(docs, list(weights.values()))), weights).collect()
+    assert [r.domain for r in got] == list(weights) and all(r.reached == pytest.approx(r.weight, abs=1e-3) for r in got)
+
+
 def test_language_model(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2).collect()}
