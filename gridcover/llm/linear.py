@@ -44,7 +44,7 @@ def probabilities(weights: np.ndarray, features: np.ndarray, bounds: np.ndarray)
 def train(features: np.ndarray, bounds: np.ndarray, targets: np.ndarray, steps: int = 750, batch: int = 256, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
     """Weights of a softmax regression on target probabilities, by adaptive gradient steps in a fixed order."""
     weights = np.zeros((WIDTH, targets.shape[1]), np.float32)
-    squares = np.full_like(weights, 1e-6)
+    squares = np.full_like(weights, 0.1)  # so that words of a few texts gain little weight
     order = np.random.default_rng(0)
     sizes = np.diff(bounds)
     for _ in range(-(-steps * batch // max(len(targets), 1)) if len(targets) else 0):
