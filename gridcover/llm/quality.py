@@ -100,7 +100,8 @@ def score_quality(docs: DataFrame, text_col: str = "text", columns: list[str] |
     posterior, _ = fit_rules(patterns, table[:, 1]) if len(table) else (np.zeros(0), None)
     good = dict(zip(table[:, 0].tolist(), posterior.tolist(), strict=True))
 
-    sample = docs.select(text.alias("text")).where(linear.about(docs, int(table[:, 1].sum()), TRAINING_DOCS, "text"))
+    # The hash takes all copies of a text or none; one of each bounds the sample, and sorting fixes its order.
+    sample = docs.select(text.alias("text")).where(linear.about(docs, int(table[:, 1].sum()), TRAINING_DOCS, "text")).distinct().sortWithinPartitions("text")
     label = F.element_at(F.create_map(*(F.lit(x) for pair in good.items() for x in pair)), F.col("pattern")) if good else F.lit(0.5)
     labelled = sample.mapInArrow(_vote_rows, "text string, pattern int").select(F.array(label, 1 - label).alias("target"), "text")
     weights = linear.fit(labelled, 2) if good else np.zeros((linear.WIDTH, 2), np.float32)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridcover.llm import linear
 from gridcover.llm.language_model import Network, score_documents
 from gridcover.llm.mixing import fit_rates, mix_documents, reached_weights
 from gridcover.llm.quality import score_quality
@@ -53,6 +54,13 @@ def test_mix_reaches_the_targets(spark, rows):
     assert mix_documents(docs.where("false"), labels, {"good": 0.5, "toxic": 0.5}).count() == 0
 
 
+def test_quality_trains_on_one_copy_of_each_text(spark, rows, monkeypatch):
+    seen, fit = [], linear.fit
+    monkeypatch.setattr(linear, "fit", lambda sample, classes: seen.append(sample.count()) or fit(sample, classes))
+    score_quality(spark.createDataFrame([*rows[:50], *rows[:1] * 500], SCHEMA))
+    assert seen == [50]
+
+
 @pytest.mark.parametrize("weights", [{"good": 0.5, "toxic": 0.5}, {"good": 0.98, "toxic": 0.02}])
 def test_mix_reaches_targets_of_a_rare_domain(spark, weights):
     docs = spark.range(4000).select((50 + F.col("id") % 100).alias("_tokens"), F.when(F.col("id") % 1000 == 7, F.array(F.lit(0.1), F.lit(0.9))).otherwise(F.array(F.lit(0.999), F.lit(0.001))).alias("_domains"))
