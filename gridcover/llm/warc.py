@@ -27,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcover.llm.storage import attempt_name, open_folder, shared_folder, shuffle_width, stored
+from gridcover.llm.storage import attempt_name, open_folder, shared_folder, stored
 
-#: Payload bytes a shard holds on average, and sampled keys per shard.
+#: Payload bytes a shard holds on average, and sampled keys per shard.  Smaller inputs get up to FEW_SHARDS smaller ones.
 SHARD_BYTES = 1 << 30
+FEW_SHARDS, LEAST_BYTES = 200, 1 << 24
 SHARD_SAMPLES = 32
 #: Compressed size at which a file ends.
 FILE_BYTES = 1 << 28
@@ -133,12 +134,12 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     one, revisit it.  A null payload counts as empty and a null URL is written
     as ``about:blank``.  Ids are whole numbers; null ones sort first.
     """
-    spark = pages.sparkSession
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(payload_col).cast("string"), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload")).withColumn("key", _sort_key("page_id", "digest"))
     light = stored(rows.select("page_id", "digest", "key", F.octet_length("payload").alias("n")), "page-digests")
 
-    shards = max(shuffle_width(spark), (light.agg(F.sum("n")).first()[0] or 0) // SHARD_BYTES)
+    payload = light.agg(F.sum("n")).first()[0] or 0
+    shards = max(1, min(FEW_SHARDS, payload // LEAST_BYTES), payload // SHARD_BYTES)
     every = max(1, light.count() // (shards * SHARD_SAMPLES))
     sample = sorted(r[0] for r in light.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).select("key").distinct().collect())
     borders = [sample[i * len(sample) // shards] for i in range(1, shards)] if sample else []

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridcover.llm import token_files, warc
@@ -101,3 +102,16 @@ def test_archives_round_trip_and_repeat(spark):
             last = max(r.page_id or -1 for r in group)
             assert [r.page_id for r in group if r.record_type == "response"] == [last] and {r.refers_to for r in group if r.record_type == "revisit"} <= {last}
     assert files[0] == files[1] and len(files[0]) > 4
+
+
+def test_archives_do_not_depend_on_the_session(spark, monkeypatch):
+    monkeypatch.setattr(warc, "LEAST_BYTES", 4000)
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.concat(F.lit("<p>made up "), F.col("id").cast("string"), F.repeat(F.lit("x"), 50)).alias("html"))
+    width, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in ("3", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append(sorted(tuple(r) for r in warc.write_warc(pages, shared_folder(spark, "warc")).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert found[0] == found[1] and len(found[0]) > 3
