@@ -297,7 +297,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows that stay, with all their columns, when each group of similar documents keeps the one with the smallest id."""
+    """The rows that stay, with all their columns, when each group of similar documents keeps the one with the smallest id.
+
+    Rows with a null id always stay, as nothing tells them apart.
+    """
     groups = similar_documents(docs, id_col, text_col, words, percent)
     others = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "similar-documents")
     return docs.join(others, id_col, "left_anti").select(docs.columns)

@@ -186,6 +186,9 @@ def _encode_rows(model_file: str, with_ids: bool):
                     out["ids"].append(np.array(ids.split(",") if ids else [], dtype=np.int32))
             arrays = {name: pa.array(v, {"n_tokens": pa.int64(), "ids": pa.list_(pa.int32())}.get(name, pa.string())) for name, v in out.items()}
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays.values()], ["id", *arrays])
+        # The process may serve other stages next, which need the memory.
+        own.remembered.clear()
+        own.neighbours.clear()
 
     return run
 

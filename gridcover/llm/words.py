@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+#: Texts are read in blocks of about this size; the arrays made of a block take some fifty times as much.
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -72,7 +73,7 @@ def block_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def byte_blocks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(bytes, where each text starts and the last ends) for blocks of about a megabyte.
+    """(bytes, where each text starts and the last ends) for blocks of about ``BLOCK_BYTES``.
 
     A text is never split: a longer one makes a longer block.
     """
