@@ -7,6 +7,8 @@ last return the columns they were given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,39 @@ from gridcover.llm.storage import stored
 DOMAIN_WEIGHTS = {"good": 0.98, "toxic": 0.02}
 
 
+def unclashed(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, which returns the columns it gets, with every column but the id and the text under a plain name.
+
+    So an extra column may have any name, also one that an operator adds or one with a dot.
+    """
+    plain = docs.toDF(*(name if name in ("doc_id", "text") else f"column{i}" for i, name in enumerate(docs.columns)))
+    return work(plain).toDF(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality scorer rejects."""
-    return quality.score_quality(docs).where("_keep").select(docs.columns)
+    return unclashed(docs, lambda rows: quality.score_quality(rows).where("_keep").select(rows.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each distinct text."""
-    return exact_dedup.without_duplicates(docs)
+    return unclashed(docs, exact_dedup.without_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word shingles."""
-    return jaccard_join.one_of_each_group(docs, words=5, percent=80)
+    return unclashed(docs, lambda rows: jaccard_join.one_of_each_group(rows, words=5, percent=80))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the domains of the table ``labels`` have their weights."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", mixing.label_domain().alias("domain"))
-    mixed = mixing.mix_documents(docs, labels, DOMAIN_WEIGHTS)
-    return mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        mixed = mixing.mix_documents(rows, labels, DOMAIN_WEIGHTS).where("_copies > 0")
+        return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(rows.columns)
+
+    return unclashed(docs, repeated)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
