@@ -13,6 +13,8 @@ serve ad-hoc runs over the bundled history.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,12 @@ from gridcover.operators import regions as R
 from gridcover.operators import reports as P
 from gridcover.operators import shapes as S
 from gridcover.operators import survey as U
+from gridcover.operators.files import BOUNDARY_FILES, FILE_COLUMNS, FileSource, checked_files, loaded_source, rejected_features
 from gridcover.plans.catalog import Catalog, catalog_for
 from gridcover.sinks.tables import append_table, day_bucket, hour_bucket, replace_table
+from gridcover.sources.geopackage import read_geopackages
 from gridcover.sources.pages import county_list
+from gridcover.sources.shapefile import read_shapefiles
 
 log = logging.getLogger("gridcover")
 
@@ -106,6 +111,29 @@ def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def scan_shapefile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature of the landed shapefile archives, in the archive's own coordinates."""
+    return read_shapefiles(_cat(spark, tables_dir).raw("shapefile_archives"))
+
+
+def scan_geopackage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature of the landed GeoPackage files, in the file's own coordinates."""
+    return read_geopackages(_cat(spark, tables_dir).raw("geopackage_files"))
+
+
+def load_boundary_files(spark: SparkSession, tables_dir: str, sources: Sequence[FileSource] = BOUNDARY_FILES) -> DataFrame:
+    """Load the boundary files that ``sources`` describes and replace the boundary table of each.
+
+    The tables lie under ``boundary_files/<source>``; features without a usable
+    shape go to ``boundary_file_rejects`` with a reason.
+    """
+    c = _cat(spark, tables_dir)
+    checked = replace_table(checked_files(c.raw("shapefile_archives"), c.raw("geopackage_files"), sources), c.path("boundary_files_checked"))
+    replace_table(rejected_features(checked), c.path("boundary_file_rejects"))
+    tables = [replace_table(loaded_source(checked, s), c.path(f"boundary_files/{s.source}"), sort_by=["feature_no"]) for s in sources]
+    return reduce(DataFrame.unionByName, [t.select(*FILE_COLUMNS) for t in tables])
+
+
 def build_geopop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cat(spark, tables_dir).geopop().select("region", "fid", "h3_index", "adm1_code", "adm2_code", "population")
 

@@ -104,6 +104,20 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("landed_at", T.TimestampType()),
         ]
     ),
+    "geopackage_files": T.StructType(
+        [
+            T.StructField("file_id", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    ),
+    "shapefile_archives": T.StructType(
+        [
+            T.StructField("archive_id", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    ),
 }
 
 # Logs that may legitimately be missing: they start empty and grow by appends.
