@@ -102,6 +102,37 @@ def mercator_to_lonlat(geom: Column) -> Column:
     return F.transform(geom, lambda p: F.transform(p, lambda ring: F.transform(ring, vertex))).cast(GEOM)
 
 
+def without_straight_vertices(geom: Column) -> Column:
+    """Drop every ring vertex on the straight line between its two neighbours, until none is left.
+
+    Coordinates are compared as the decimals they are written with.  A side
+    that was drawn with vertices between its ends becomes one edge, which then
+    runs the short way around the globe.
+    """
+    exact = lambda x: x.cast("decimal(17,13)")
+
+    def between(a: Column, v: Column, b: Column) -> Column:
+        straight = (exact(v.lon) - exact(a.lon)) * (exact(b.lat) - exact(a.lat)) == (exact(b.lon) - exact(a.lon)) * (exact(v.lat) - exact(a.lat))
+        return straight & v.lon.between(F.least(a.lon, b.lon), F.greatest(a.lon, b.lon)) & v.lat.between(F.least(a.lat, b.lat), F.greatest(a.lat, b.lat))
+
+    def add(kept: Column, v: Column) -> Column:
+        # A vertex that was off the line to the next one stays off the longer line, so one look back is enough.
+        n = F.size(kept)
+        spare = (n > 1) & between(F.get(kept, n - 2), F.get(kept, n - 1), v)
+        return F.concat(F.when(spare, F.slice(kept, 1, n - 1)).otherwise(kept), F.array(v))
+
+    def clean(ring: Column) -> Column:
+        open_ends = F.aggregate(ring, F.slice(ring, 1, 0), add)
+        # The first vertex closes the ring; it may itself lie between the second and the last but one.
+        def closed(r: Column) -> Column:
+            n = F.size(r)
+            return F.when((n > 4) & between(F.get(r, n - 2), F.get(r, F.lit(0)), F.get(r, F.lit(1))), F.concat(F.slice(r, 2, n - 2), F.slice(r, 2, 1))).otherwise(r)
+
+        return F.get(F.transform(F.array(open_ends), closed), F.lit(0))
+
+    return F.transform(geom, lambda polygon: F.transform(polygon, clean))
+
+
 def vertex_count(geom: Column) -> Column:
     """All ring vertices of a shape, closing vertices included."""
     return F.aggregate(

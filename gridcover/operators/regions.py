@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcover.functions.geometry import without_straight_vertices
 from gridcover.operators.spatial import DEFAULT_TILE_DEG, contains_points
 
 
@@ -146,6 +147,16 @@ def build_geopop(cell_areas: DataFrame, population: DataFrame, boundaries: DataF
     )
 
 
+def cells_in_countries(population: DataFrame, boundaries: DataFrame, tile_deg: float = DEFAULT_TILE_DEG) -> DataFrame:
+    """(fid, feature_id) for every world-layer feature that contains a cell centroid.
+
+    Straight sides count as one edge each, however many vertices they were
+    drawn with, so a country across the 180th meridian is found.
+    """
+    world = boundaries.where(F.col("layer") == WORLD_LAYER).select("feature_id", without_straight_vertices(F.col("geom")).alias("geom"))
+    return contains_points(population.select("fid", "lon", "lat"), world, tile_deg=tile_deg).select("fid", "feature_id")
+
+
 def assign_cells_to_countries(cell_areas: DataFrame, population: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The world table: each cell with every world-layer country containing it."""
     countries = boundaries.where(F.col("layer") == WORLD_LAYER).select(

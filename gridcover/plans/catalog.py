@@ -95,6 +95,10 @@ class Catalog:
             sort_by=["feature_id", "fid"],
         )
 
+    def cell_countries(self) -> DataFrame:
+        """Every (cell, containing country) pair of the world layer."""
+        return self._stored("cell_countries", lambda: R.cells_in_countries(self.population(), self.boundaries(), self.tile_deg))
+
     def geopop(self) -> DataFrame:
         """The regional fact table, partitioned by region, sorted by area then cell."""
         first = "geopop" not in self._done
@@ -114,7 +118,7 @@ class Catalog:
         """Cells with every world-layer country that contains them."""
         return self._stored(
             "world_facts",
-            lambda: R.assign_cells_to_countries(self.cell_areas(), self.population(), self.boundaries()),
+            lambda: R.assign_cells_to_countries(self.cell_countries(), self.population(), self.boundaries()),
             sort_by=["country_code", "h3_index"],
             range_by=["country_code", "h3_index"],
         )

@@ -346,7 +346,8 @@ def coverage_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def add_region(spark: SparkSession, tables_dir: str, areas: R.AreaSet = R.SOUTH) -> DataFrame:
     """Store the fact rows of a further region, made of chosen areas, and report its coverage per area."""
     c = _cat(spark, tables_dir)
-    facts = R.area_set_facts(areas, c.raw("area_shapes"), c.cell_areas(), c.population(), c.boundaries())
+    pairs = c.cell_countries() if areas.layer == R.WORLD_LAYER else c.cell_areas()
+    facts = R.area_set_facts(areas, c.raw("area_shapes"), pairs, c.population(), c.boundaries())
     stored = replace_table(facts, c.path(f"facts_{areas.name}"), sort_by=["area_code", "h3_index"])
     return P.coverage_by_area(stored, fuse_coverage(spark, tables_dir))
 

@@ -1,9 +1,11 @@
-import math
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from gridcover.functions.geometry import without_straight_vertices
 from gridcover.operators.spatial import contains_points
-from gridcover.functions import wkt as W
+from gridcover.plans.catalog import Catalog
 
 GEOM = "array<array<array<struct<lon:double,lat:double>>>>"
 
@@ -64,13 +66,10 @@ def test_antimeridian_box(spark):
 
 
 def test_matches_brute_force_on_loaded_shapes(spark, small_dir):
-    from gridcover.plans.catalog import Catalog
-
     cat = Catalog(spark, small_dir)
-    # Rings whose short-way edges wind once around the globe (a box drawn with
-    # long-way intermediate vertices) have no direction-free inside; leave
-    # them out of the comparison with a ray-direction-specific brute force.
+    # A ring whose edges, each taken the short way, run once around the globe has no inside.
     winding = cat.boundaries().where((F.col("layer") == "world") & (F.col("code") == "FJI")).select("feature_id")
+    assert cat.cell_areas().join(winding, "feature_id").count() == 0
     shapes = cat.boundaries().where(F.col("layer").isin("us_counties", "eu_nuts", "au_lgas", "world")).join(winding, "feature_id", "left_anti")
     pts = cat.population()
     got = sorted((r.fid, r.feature_id) for r in contains_points(pts, shapes, tile_deg=0.5).select("fid", "feature_id").collect())
@@ -83,3 +82,34 @@ def test_matches_brute_force_on_loaded_shapes(spark, small_dir):
                 want.append((p.fid, f))
     assert got == sorted(want)
     assert len(got) > 0
+
+
+def straightened(points):
+    """Drop vertices between their neighbours, in exact arithmetic, until none is left."""
+    ring, again = [(Decimal(repr(x)), Decimal(repr(y))) for x, y in points[:-1]], True
+    while again:
+        again = False
+        for i, (x, y) in enumerate(ring):
+            (ax, ay), (bx, by) = ring[i - 1], ring[(i + 1) % len(ring)]
+            if (x - ax) * (by - ay) == (bx - ax) * (y - ay) and min(ax, bx) <= x <= max(ax, bx) and min(ay, by) <= y <= max(ay, by):
+                del ring[i]
+                again = True
+                break
+    return [{"lon": float(x), "lat": float(y)} for x, y in [*ring, ring[0]]]
+
+
+def test_countries_match_brute_force_with_one_across_the_meridian(spark, small_dir):
+    cat = Catalog(spark, small_dir)
+    world = [(r.code, [[straightened([(v.lon, v.lat) for v in ring]) for ring in p] for p in r.geom]) for r in cat.boundaries().where("layer = 'world'").collect()]
+    want = sorted((p.fid, code) for p in cat.population().collect() for code, g in world if brute_inside(g, p.lon, p.lat))
+    assert sorted((r.fid, r.country_code) for r in cat.world_facts().collect()) == want
+    assert any(code == "FJI" for _, code in want)
+
+
+@pytest.mark.parametrize("first", range(7))
+def test_straight_sides_lose_their_vertices(spark, first):
+    corners = [(172.0, 0.1), (60.0, 0.1), (-174.0, 0.1), (-174.0, 0.7), (-30.0, 0.7), (0.0, 0.7), (172.0, 0.7)]
+    turned = corners[first:] + corners[:first]
+    shapes = spark.createDataFrame([(1, [[ring(*turned)]])], f"feature_id bigint, geom {GEOM}")
+    out = shapes.select(without_straight_vertices(F.col("geom")).alias("geom")).first().geom[0][0]
+    assert out[0] == out[-1] and {tuple(v) for v in out} == {(172.0, 0.1), (-174.0, 0.1), (-174.0, 0.7), (172.0, 0.7)} and len(out) == 5
