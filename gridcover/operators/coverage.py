@@ -26,12 +26,14 @@ def either_covered() -> Column:
     return F.col("explorer_coverage") | F.col("mappers_coverage")
 
 
-def newest(flag: str = "mappers_coverage") -> Column:
-    """Aggregate: the newest time with its flag in one number, so that Spark hashes instead of sorting.
+def observation_code(flag: str = "mappers_coverage") -> Column:
+    """A row's time and flag in one number: later times count above earlier ones, then true above false above null."""
+    return F.unix_micros("update_time") * 4 + F.when(F.col(flag), 2).when(~F.col(flag), 1).otherwise(0)
 
-    Among equal times true counts above false, and false above null.
-    """
-    return F.max(F.unix_micros("update_time") * 4 + F.when(F.col(flag), 2).when(~F.col(flag), 1).otherwise(0))
+
+def newest(flag: str = "mappers_coverage") -> Column:
+    """Aggregate: the newest time with its flag in one number, so that Spark hashes instead of sorting."""
+    return F.max(observation_code(flag))
 
 
 def newest_time(code: str) -> Column:

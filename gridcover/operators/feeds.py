@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcover.functions import cells as C
-from gridcover.operators.coverage import current_observation, newest, newest_flag, newest_time
+from gridcover.operators.coverage import newest, newest_flag, newest_time
 
 ENTRY_FIELDS = ["address", "name", "owner", "location_hex", "online", "timestamp_added"]
 
@@ -212,14 +212,6 @@ def locate_cells(mappers: DataFrame, population: DataFrame) -> DataFrame:
     return ids.join(centres, "h3_index", "left").select("h3_index", F.col("_c.lon").alias("lon"), F.col("_c.lat").alias("lat"))
 
 
-def merge_status(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert observations into a per-cell status: newer wins, equal times OR the flags."""
-    both = current.select("h3_index", "mappers_coverage", "update_time").unionByName(
-        updates.select("h3_index", "mappers_coverage", "update_time")
-    )
-    return current_observation(both)
-
-
 # Reference SQL over the landed tables, in the plain relational shape of each question.
 
 _DISTINCT_PAGES = "(SELECT DISTINCT ON (page_id) * FROM hotspot_pages)"

@@ -269,40 +269,17 @@ COUNTRY_CODE_ALIASES = {"GB": "UK", "GR": "EL"}
 
 
 def scan_row_range(raw: DataFrame, rows: int, start: int = 0) -> DataFrame:
-    """Rows at positions [start, start + rows) by ascending fid; rows=0 reads all.
+    """Rows at positions [start, start + rows) by ascending fid, which is unique; rows=0 reads all.
 
-    Positions come from a distributed rank, not from collecting the table.
+    The ids at both ends are found from the ids alone.  The scan then reads the
+    other columns only where Parquet's statistics leave room for these ids.
     """
     if rows < 0 or start < 0:
         raise ValueError("rows and start must be at least 0")
     if rows == 0:
         return raw
-    from gridcover.operators.ordering import with_position
-
-    ranked = with_position(raw, ["fid"], partition_cols=[])
-    return ranked.where((F.col("position") > start) & (F.col("position") <= start + rows)).drop("position")
-
-
-def population_control_totals(raw: DataFrame) -> DataFrame:
-    """Rows and people before and after the population load, in one row."""
-    loaded = load_population(raw)
-    raw_t = raw.agg(
-        F.count("*").alias("raw_rows"),
-        F.sum(F.when(~F.isnan("population"), F.col("population"))).alias("raw_population"),
-    )
-    loaded_t = loaded.agg(
-        F.count("*").alias("loaded_rows"),
-        F.sum("population").alias("loaded_population"),
-        F.count_distinct("h3_index").alias("distinct_cells"),
-    )
-    return raw_t.crossJoin(loaded_t).select(
-        "raw_rows",
-        "loaded_rows",
-        (F.col("raw_rows") - F.col("loaded_rows")).alias("rejected_rows"),
-        "raw_population",
-        F.coalesce(F.col("loaded_population"), F.lit(0)).cast("long").alias("loaded_population"),
-        "distinct_cells",
-    )
+    first, last = raw.select("fid").orderBy("fid").offset(start).limit(rows).agg(F.min("fid"), F.max("fid")).first()
+    return raw.where(F.col("fid").between(first, last))
 
 
 # Reference SQL over the landed tables, in the plain relational shape of each question.

@@ -29,28 +29,31 @@ def _sums(covered_name: str = "covered", total_name: str = "total", zero_when_no
     return [covered.cast("long").alias(covered_name), F.sum("population").cast("long").alias(total_name)]
 
 
-def region_stats(recent: DataFrame, population: DataFrame) -> DataFrame:
-    """Per region and a 'total' row: cells, time range, total and covered population, percent."""
-    rows = recent.join(population.select("h3_index", "population"), "h3_index", "left")
-    stats = rows.rollup("region").agg(
-        F.grouping("region").alias("_g"),
+def region_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Cells, time range and people of each group of fused cells with their population."""
+    return rows.groupBy(*keys).agg(
         F.count("*").alias("h3_indices"),
         F.min("update_time").alias("earliest_update_time"),
         F.max("update_time").alias("latest_update_time"),
         *_sums("pop_cover", "pop_total"),
     )
-    return (
-        stats.select(
-            F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("region")).alias("region"),
-            "h3_indices",
-            "earliest_update_time",
-            "latest_update_time",
-            "pop_total",
-            "pop_cover",
-            percent("pop_cover", "pop_total").alias("percent"),
-        )
-        .orderBy(F.col("pop_total").asc_nulls_first(), "region")
+
+
+def region_totals(sums: DataFrame) -> DataFrame:
+    """Region statistics, with a 'total' row, from the sums of parts of the regions."""
+    add = lambda name: F.sum(name).cast("long").alias(name)
+    stats = sums.rollup("region").agg(
+        F.grouping("region").alias("_g"), add("h3_indices"), F.min("earliest_update_time").alias("earliest_update_time"),
+        F.max("latest_update_time").alias("latest_update_time"), add("pop_total"), add("pop_cover"),
     )
+    region = F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("region")).alias("region")
+    stats = stats.select(region, *stats.columns[2:], percent("pop_cover", "pop_total").alias("percent"))
+    return stats.orderBy(F.col("pop_total").asc_nulls_first(), "region")
+
+
+def region_stats(recent: DataFrame, population: DataFrame) -> DataFrame:
+    """Per region and a 'total' row: cells, time range, total and covered population, percent."""
+    return region_totals(region_sums(recent.join(population.select("h3_index", "population"), "h3_index", "left"), "region"))
 
 
 def coverage_by_area(facts: DataFrame, fused: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from gridcover.operators import reports as P
 from gridcover.operators import shapes as S
 from gridcover.operators import survey as U
 from gridcover.operators.files import BOUNDARY_FILES, FILE_COLUMNS, FileSource, checked_files, loaded_source, rejected_features
+from gridcover.operators.status import merge_observations, read_status
 from gridcover.plans.catalog import Catalog, catalog_for
 from gridcover.sinks.tables import append_table, day_bucket, hour_bucket, replace_table
 from gridcover.sources.geopackage import read_geopackages
@@ -613,8 +614,8 @@ def locate_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the folded probes into the per-cell status table and return it."""
-    c = _cat(spark, tables_dir)
-    current = V.current_observation(mappers_log(spark, tables_dir))
-    merged = H.merge_status(current, fold_child_coverage(spark, tables_dir))
-    return replace_table(merged, c.path("current_status"), sort_by=["h3_index"])
+    """Merge the log and then the folded probes into the stored per-cell status table, and return it."""
+    path = _cat(spark, tables_dir).path("current_status")
+    merge_observations(path, mappers_log(spark, tables_dir))
+    merge_observations(path, fold_child_coverage(spark, tables_dir))
+    return read_status(spark, path)

@@ -12,8 +12,9 @@ processing-time interval to run continuously.
 * :func:`append_hotspot_snapshots` appends each crawl run's distinct cells.
 * :func:`refresh_region_stats` republishes region statistics per batch.
 
-State is never expired: old observations stay valid, so there is no
-watermark, and state stays one row per probe, cell or (run, cell).
+Old observations stay valid, so there is no watermark.  The newest status of
+the cells lies in a table, not in Spark's state; the folds of replies and of
+hotspot pages keep one state row per probe and per (run, cell).
 """
 
 from __future__ import annotations
@@ -28,10 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridcover.functions import cells as C
-from gridcover.operators import coverage as V
 from gridcover.operators import feeds as H
-from gridcover.operators import reports as P
 from gridcover.operators import survey as U
+from gridcover.operators.status import merge_observations, read_status, refresh_region_sums, store_region_cells
 from gridcover.sinks.tables import day_bucket, hour_bucket, read_latest, replace_table
 from gridcover.sources.tables import SCHEMAS
 
@@ -125,34 +125,9 @@ def fold_replies(
     return _trigger(writer.outputMode("append"), available_now, interval).start()
 
 
-def _upsert_status(status_dir: str):
-    """foreachBatch body: merge a batch of per-cell maxima into the status table.
-
-    Each batch writes a new version of the table; a batch replayed after a
-    restart merges the same maxima again, which changes nothing.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = H.merge_status(_read_status(spark, status_dir), batch)
-        replace_table(merged, status_dir, sort_by=["h3_index"])
-
-    return merge
-
-
-def _read_status(spark: SparkSession, status_dir: str) -> DataFrame:
-    schema = SCHEMAS["mappers_updates"]
-    try:
-        return read_latest(spark, status_dir).select(*schema.fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def read_current_status(spark: SparkSession, status_dir: str) -> DataFrame:
-    """The live version of a status table kept by :func:`track_current_status`."""
-    return _read_status(spark, status_dir)
+    """The status table kept by :func:`track_current_status`."""
+    return read_status(spark, status_dir)
 
 
 def track_current_status(
@@ -164,9 +139,17 @@ def track_current_status(
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep the newest status of every cell (ties OR-ed) in a table keyed by cell."""
-    updates = V.current_observation(landed_stream(spark, landing, "mappers_updates", max_files))
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_status(status_dir))
+    """Keep the newest status of every cell (ties OR-ed) in a table keyed by cell.
+
+    The table is the only state.  A batch replayed after a restart merges the
+    same rows again, which changes nothing.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_observations(status_dir, batch)
+
+    updates = landed_stream(spark, landing, "mappers_updates", max_files)
+    writer = updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -204,18 +187,19 @@ def refresh_region_stats(
 ) -> StreamingQuery:
     """After each batch of observations, republish region_stats over everything seen so far.
 
-    ``explorer`` opens the hotspot log; each batch calls it, so new snapshots count at once.
+    ``explorer`` opens the hotspot log; each batch calls it, so new snapshots
+    count at once.  Sums are kept for each bucket of cells beside the
+    statistics; a batch renews those of its own cells.
     """
-    upsert = _upsert_status(status_dir)
+    cells = store_region_cells(f"{stats_dir}-cells", geopop, population)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        status = _read_status(batch.sparkSession, status_dir)
-        recent = V.most_recent(V.fuse_coverage(explorer(), status), geopop)
-        replace_table(P.region_stats(recent, population), stats_dir)
+        # The sums follow all cells of the batch, so a replay after a stop between the two steps mends them.
+        touched = merge_observations(status_dir, batch)
+        replace_table(refresh_region_sums(f"{stats_dir}-sums", status_dir, cells, explorer(), touched), stats_dir)
 
-    updates = V.current_observation(landed_stream(spark, landing, "mappers_updates", max_files))
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    updates = landed_stream(spark, landing, "mappers_updates", max_files)
+    writer = updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
 
