@@ -95,13 +95,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, with all their columns: one for each distinct text, that with the largest id."""
     found = exact_duplicates(docs, id_col, text_col).where("group_size > 1")
-    found = stored(found.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"), "keep_id"), "found-duplicates")
-    rows = docs.withColumn("_digest", F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256))
+    # Ids and digests only, so that the table stays small beside the texts, which may then be joined where they lie.
+    digest = F.unhex("text_sha256").alias("_digest")
+    found = stored(found.select(F.col(id_col).alias("_id"), digest, F.col(id_col).eqNullSafe(F.col("keep_id")).alias("stays")), "found-duplicates")
+    rows = docs.withColumn("_digest", F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)))
     same = lambda other: rows[id_col].eqNullSafe(other["_id"]) & (rows["_digest"] == other["_digest"])
-    others = found.where(~F.col("_id").eqNullSafe(F.col("keep_id")))
-    again = found.where(F.col("_id").eqNullSafe(F.col("keep_id"))).groupBy("_id", "_digest").agg(F.count("*").alias("_n")).where("_n > 1")
-    single = rows.join(others, same(others), "left_anti").join(again, same(again), "left_anti")
-    return single.union(rows.join(again, same(again), "left_semi").dropDuplicates([id_col, "_digest"])).drop("_digest")
+    others = stored(found.where("not stays").drop("stays"), "dropped-rows")
+    again = stored(found.where("stays").groupBy("_id", "_digest").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-rows")
+    single = rows.join(others, same(others), "left_anti")
+    if not again.isEmpty():  # rows that share the id too; only one of them may stay
+        repeated = rows.join(again, same(again), "left_semi").dropDuplicates([id_col, "_digest"])
+        single = single.join(again, same(again), "left_anti").union(repeated)
+    return single.drop("_digest")
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
