@@ -33,6 +33,12 @@ from gridcover.sources.tables import read_table
 log = logging.getLogger("gridcover")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows over all cores if their files have fewer splits, as parsing shapes costs far more than moving their text."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+
+
 class Catalog:
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None, tile_deg: float = DEFAULT_TILE_DEG):
         self.spark = spark
@@ -72,14 +78,14 @@ class Catalog:
         both outputs are selections of that stored table.
         """
         raw = self.raw("population_cells")
-        checked = self._stored("population_checked", lambda: L.population_checked(raw))
+        checked = self._stored("population_checked", lambda: L.population_checked(spread(raw, "fid")))
         self._stored("population_rejects", lambda: L.rejected_population(checked, raw.columns))
         return self._stored("population", lambda: L.loaded_population(checked), sort_by=["fid"])
 
     def boundaries(self) -> DataFrame:
         """Loaded boundary features; rejected ones go to ``boundary_rejects``."""
         raw = self.raw("area_shapes")
-        checked = self._stored("boundaries_checked", lambda: L.boundaries_checked(raw))
+        checked = self._stored("boundaries_checked", lambda: L.boundaries_checked(spread(raw, "feature_id")))
         self._stored("boundary_rejects", lambda: L.rejected_boundaries(checked, raw.columns))
         return self._stored("boundaries", lambda: L.loaded_boundaries(checked))
 
