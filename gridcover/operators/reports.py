@@ -14,6 +14,9 @@ from pyspark.sql.window import Window
 from gridcover.operators.coverage import either_covered
 from gridcover.operators.regions import PROFILES
 
+#: Regions that are one country of the world layer.  Europe's countries have codes that begin with X.
+WORLD_OUTLINES = {"usa": "USA", "canada": "CAN", "australia": "AUS"}
+
 
 def percent(covered: Column | str, total: Column | str) -> Column:
     """100 * covered / total to one decimal, halves away from zero; null for a zero total."""
@@ -62,6 +65,40 @@ def coverage_by_area(facts: DataFrame, fused: DataFrame) -> DataFrame:
     return sums.select("region", "area_code", "area_name", "covered", "total", percent("covered", "total").alias("percent"))
 
 
+def compare_boundary_versions(geopop: DataFrame, countries: DataFrame, fused: DataFrame, population: DataFrame) -> DataFrame:
+    """Cells and coverage of each region, once by its detailed area layers and once by the world outlines.
+
+    One row per region and version, also where a version has no cells.
+    """
+    region = F.when(F.col("country_code").startswith("X"), "europe")
+    for name, code in WORLD_OUTLINES.items():
+        region = region.when(F.col("country_code") == code, name)
+    outlined = countries.select(region.alias("region"), "h3_index").where(F.col("region").isNotNull())
+    both = geopop.select("region", "h3_index", F.lit("areas").alias("version")).union(outlined.withColumn("version", F.lit("world")))
+    cells = both.where(F.col("h3_index").isNotNull()).groupBy("region", "h3_index").agg(F.collect_set("version").alias("versions"))  # at most two
+    people = population.groupBy("h3_index").agg(F.sum("population").alias("population")).join(fused, "h3_index")
+    rows = cells.join(people, "h3_index", "left").select("*", F.explode("versions").alias("version"))
+    sums = rows.groupBy("region", "version").agg(F.count("*").alias("cells"), F.count_if(F.size("versions") == 1).alias("only_here"), *_sums())
+    names = geopop.sparkSession.createDataFrame([(r, v) for r in (*WORLD_OUTLINES, "europe") for v in ("areas", "world")], "region string, version string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("cells", "only_here", "covered", "total")]
+    return names.join(sums, ["region", "version"], "left").select("region", "version", *counts, percent("covered", "total").alias("percent"))
+
+
+def coverage_of_metric(coverage: DataFrame, metric: DataFrame) -> DataFrame:
+    """Coverage per first-level area of a ``metric`` (region, adm2_code, value) other than people.
+
+    Each value is spread evenly over the surveyed fact rows of its area.  Null
+    values and areas without such rows are left out.
+    """
+    parts = coverage.groupBy("region", "adm2_code", "adm1_code").agg(F.count("*").alias("n"), F.count_if(either_covered()).alias("reached"))
+    areas = parts.groupBy("region", "adm2_code").agg(F.sum("n").alias("of"))
+    valued = areas.join(metric.where(F.col("value").isNotNull()), ["region", "adm2_code"])
+    shares = parts.join(valued, ["region", "adm2_code"])
+    value = F.col("value").cast("double")
+    sums = shares.groupBy("region", "adm1_code").agg(F.sum(value * F.col("reached") / F.col("of")).alias("covered"), F.sum(value * F.col("n") / F.col("of")).alias("total"))
+    return sums.select("*", F.when(F.col("total") != 0, 100 * F.col("covered") / F.col("total")).alias("percent"))
+
+
 def adm1_names(dims: DataFrame) -> DataFrame:
     """(region, adm1_code, adm1_name) for codes with a name."""
     return dims.where(F.col("adm1_name").isNotNull()).groupBy("region", "adm1_code").agg(F.min("adm1_name").alias("adm1_name"))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from gridcover.functions.geometry import vertex_count
 from gridcover.operators import coverage as V
 from gridcover.operators import feeds as H
+from gridcover.operators import gaps as G
 from gridcover.operators import history as Y
 from gridcover.operators import loading as L
 from gridcover.operators import reach as N
@@ -359,6 +360,35 @@ def compare_coverage_definitions(spark: SparkSession, tables_dir: str, reach_km:
     return N.compare_coverage_definitions(_recent(spark, tables_dir), people, offline_hotspot_cells(spark, tables_dir), covered_cells(spark, tables_dir), reach_km)
 
 
+def compare_boundary_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _cat(spark, tables_dir)
+    return P.compare_boundary_versions(c.geopop(), c.world_facts(), fuse_coverage(spark, tables_dir), c.population())
+
+
+def county_land_area(pages: DataFrame) -> DataFrame:
+    """Land area of each US county as a metric; of repeated counties, the row fetched last."""
+    fetched = pages.groupBy("page_id").agg(F.max("fetched_at").alias("fetched_at"))
+    rows = county_list(pages).join(fetched, "page_id")
+    newest = rows.where(F.col("FIPS").isNotNull()).groupBy("FIPS").agg(F.max(F.struct("fetched_at", "page_id", "line_no", "Area_km")).alias("_r"))
+    return newest.select(F.lit("usa").alias("region"), F.col("FIPS").alias("adm2_code"), F.col("_r.Area_km").alias("value"))
+
+
+def coverage_of_metric(spark: SparkSession, tables_dir: str, metric: DataFrame | None = None) -> DataFrame:
+    """Coverage by a metric (region, adm2_code, value) that is published per area, by default county land area."""
+    if metric is None:
+        metric = county_land_area(_cat(spark, tables_dir).raw("county_pages"))
+    return P.coverage_of_metric(_coverage(spark, tables_dir), metric)
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str, link_km: float = 5.0) -> DataFrame:
+    """Groups of nearby surveyed cells without coverage, per region, with the people in them."""
+    c = _cat(spark, tables_dir)
+    explorer, mappers = explorer_log(spark, tables_dir), mappers_log(spark, tables_dir)
+    ever = explorer.where("explorer_coverage").select("h3_index").union(mappers.where("mappers_coverage").select("h3_index"))
+    surveyed = V.latest_observation(mappers).select("h3_index")
+    return G.coverage_gaps(c.geopop(), N.cell_people(c.population()), surveyed, V.covered_cells(explorer, mappers), ever, link_km)
+
+
 def publish_coverage_reports(spark: SparkSession, tables_dir: str, regions=None, as_of: str | None = None) -> DataFrame:
     """Write every report under its published name and list the reports with their row counts.
 
