@@ -169,8 +169,9 @@ def log_quality_summary(mappers: DataFrame, population_raw: DataFrame) -> DataFr
 
 
 def compact_observation_log(mappers: DataFrame) -> DataFrame:
-    """Distinct observations with a cell id; ties with different flags both stay."""
-    return mappers.where(F.col("h3_index").isNotNull()).distinct()
+    """Distinct observations with a cell id; ties with different flags both stay, and so do the ids of all probes behind a row."""
+    known = mappers.where(F.col("h3_index").isNotNull())
+    return known.groupBy("h3_index", "mappers_coverage", "update_time").agg(F.array_distinct(F.flatten(F.collect_list("probe_ids"))).alias("probe_ids"))
 
 
 def partition_summary(explorer: DataFrame, mappers: DataFrame) -> DataFrame:

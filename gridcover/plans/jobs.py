@@ -34,7 +34,9 @@ from gridcover.operators import survey as U
 from gridcover.operators.files import BOUNDARY_FILES, FILE_COLUMNS, FileSource, checked_files, loaded_source, rejected_features
 from gridcover.operators.status import merge_observations, read_status
 from gridcover.plans.catalog import Catalog, catalog_for
-from gridcover.sinks.tables import append_table, day_bucket, hour_bucket, replace_table
+from gridcover.session import work_dir
+from gridcover.sinks.logs import live_parts, read_parts, replaced_parts, write_part
+from gridcover.sinks.tables import append_table, day_bucket, hour_bucket, replace_table, replaced_versions
 from gridcover.sources.geopackage import read_geopackages
 from gridcover.sources.pages import county_list
 from gridcover.sources.shapefile import read_shapefiles
@@ -79,12 +81,24 @@ def _explorer_after_ingest(c: Catalog) -> DataFrame:
 
 
 def _mappers_after_ingest(c: Catalog) -> DataFrame:
-    base = c.raw("mappers_updates")
-    return base.unionByName(c.appended("mappers_appended", _with_probe_id(base.schema)).drop("probe_id"))
+    return _whole_log(c, c.path("mappers_log")).drop("probe_ids")
 
 
-def _with_probe_id(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("probe_id", T.LongType())])
+#: Stands for the landed log among the parts that a compaction replaces.
+LANDED = "landed"
+
+
+def _log_schema(c: Catalog) -> T.StructType:
+    return T.StructType([*c.raw("mappers_updates").schema.fields, T.StructField("probe_ids", T.ArrayType(T.LongType()))])
+
+
+def _whole_log(c: Catalog, path: str, parts: Sequence[str] | None = None) -> DataFrame:
+    """The observation log at ``path``: the landed rows until a compaction holds them, and all parts written since."""
+    schema = _log_schema(c)
+    written = read_parts(c.spark, path, schema, live_parts(c.spark, path) if parts is None else parts)
+    if LANDED in replaced_parts(c.spark, path):
+        return written
+    return c.raw("mappers_updates").withColumn("probe_ids", F.lit(None).cast(schema["probe_ids"].dataType)).unionByName(written)
 
 
 def _recent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,11 +542,11 @@ def ingest_uplink_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each newly decided probe once to the observation log and return the log."""
     c = _cat(spark, tables_dir)
     folded = fold_child_coverage(spark, tables_dir)
-    path = c.path("mappers_appended")
-    done = c.appended("mappers_appended", _with_probe_id(c.raw("mappers_updates").schema)).select("probe_id")
+    path = c.path("mappers_log")
+    done = _whole_log(c, path).select(F.explode("probe_ids").alias("probe_id"))
     fresh = folded.join(done, "probe_id", "left_anti").where(F.col("h3_index").isNotNull())
-    fresh = fresh.select("h3_index", "mappers_coverage", "update_time", "probe_id", day_bucket().alias("day"))
-    append_table(fresh, path, partition_by=["day"], sort_by=["h3_index"])
+    fresh = fresh.select("h3_index", "mappers_coverage", "update_time", F.array("probe_id").alias("probe_ids"), day_bucket().alias("day"))
+    write_part(fresh, path, partition_by=["day"], sort_by=["h3_index"])
     return _mappers_after_ingest(c)
 
 
@@ -615,13 +629,38 @@ def log_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_observation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the log without repeats and null ids to a new version and return it."""
+    """Replace the log by its distinct rows with a cell id, and return it.
+
+    Where tables last, every later report and append uses the compacted log;
+    rows appended meanwhile are kept.  Otherwise the landed log alone is
+    compacted, into a table of its own.
+    """
     c = _cat(spark, tables_dir)
-    before = mappers_log(spark, tables_dir)
+    path = c.path("mappers_log") if c.lasting else work_dir(spark, "mappers_log")
+    parts = live_parts(spark, path)
+    replaced = parts if LANDED in replaced_parts(spark, path) else [LANDED, *parts]
+    before = _whole_log(c, path, parts)
+    if LANDED not in replaced and len(parts) == 1:  # nothing came since the last compaction
+        return before.drop("probe_ids")
     compacted = H.compact_observation_log(before).withColumn("day", day_bucket())
-    out = replace_table(compacted, c.path("mappers_compacted"), partition_by=["day"], sort_by=["h3_index"]).drop("day")
-    log.info("compaction removed %d rows", before.count() - out.count())
-    return out
+    part = write_part(compacted, path, partition_by=["day"], sort_by=["h3_index"], replaces=replaced)
+    log.info("compaction removed %d rows", before.count() - read_parts(spark, path, _log_schema(c), [part]).count())
+    return _whole_log(c, path).drop("probe_ids")
+
+
+def maintain_tables(spark: SparkSession, tables_dir: str, keep_days: float = 7) -> DataFrame:
+    """Compact the observation log for all readers, and count the rows of every lasting table.
+
+    Versions of tables that were replaced more than ``keep_days`` ago are listed
+    in the table ``replaced_versions`` with their folders, for the storage's own
+    clean-up; this job deletes no files.
+    """
+    c = _cat(spark, tables_dir)
+    tables = {"population": c.population(), "boundaries": c.boundaries(), "geopop": c.geopop()}
+    old = [replaced_versions(spark, c.path(name), keep_days) for name in tables]
+    replace_table(reduce(DataFrame.union, old), c.path("replaced_versions"))
+    tables |= {"explorer_updates": explorer_log(spark, tables_dir), "mappers_updates": compact_observation_log(spark, tables_dir)}
+    return reduce(DataFrame.union, [t.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, t in tables.items()])
 
 
 def partition_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

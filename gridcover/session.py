@@ -8,13 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, which
-# coalesces small shuffles and splits skewed join partitions at run time.
+# coalesces small shuffles and splits skewed join partitions at run time.  Streams
+# keep their state on disk, as it holds a row for every probe ever decided.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

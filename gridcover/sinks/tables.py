@@ -19,9 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 
-def _prepare(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], range_by: Sequence[str] | None) -> DataFrame:
+def prepare(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], range_by: Sequence[str] | None) -> DataFrame:
+    """Deal and sort rows as their files are to hold them."""
     keys = list(range_by or [*partition_by, *sort_by])
     if keys:
         # Range partitioning splits a hot partition value over many tasks,
@@ -41,7 +43,7 @@ def replace_table(
     description: str | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of the table at ``path`` and return that version."""
-    out = _prepare(df, partition_by, sort_by, range_by)
+    out = prepare(df, partition_by, sort_by, range_by)
     # Sortable and increasing: nanoseconds since the epoch, then a random tie-break.
     version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
     target = f"{path}/version={version}"
@@ -62,9 +64,18 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(f"{path}/version={version}")
 
 
+def replaced_versions(spark: SparkSession, path: str, keep_days: float) -> DataFrame:
+    """(folder, replaced_at) of the versions of a table that were replaced more than ``keep_days`` ago."""
+    versions = spark.read.schema("version string").parquet(f"{path}-versions")
+    stamp = F.timestamp_micros((F.substr("version", F.lit(2), F.lit(20)).cast("long") / 1000).cast("long"))
+    one_table = Window.partitionBy(F.lit(path)).orderBy("version")  # one small row per version
+    timed = versions.select(F.concat(F.lit(f"{path}/version="), "version").alias("folder"), F.lead(stamp).over(one_table).alias("replaced_at"))
+    return timed.where(F.col("replaced_at") < F.current_timestamp() - F.make_dt_interval(secs=F.lit(keep_days * 86400)))
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Append the rows of ``df`` to the table at ``path`` (created when absent)."""
-    out = _prepare(df, partition_by, sort_by, None)
+    out = prepare(df, partition_by, sort_by, None)
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

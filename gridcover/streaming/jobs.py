@@ -14,7 +14,7 @@ processing-time interval to run continuously.
 
 Old observations stay valid, so there is no watermark.  The newest status of
 the cells lies in a table, not in Spark's state; the folds of replies and of
-hotspot pages keep one state row per probe and per (run, cell).
+hotspot pages keep one small state row per probe and per (run, cell), on disk.
 """
 
 from __future__ import annotations
@@ -43,14 +43,9 @@ PROBE_OUT = T.StructType(
         T.StructField("update_time", T.TimestampType()),
     ]
 )
-PROBE_STATE = T.StructType(
-    [
-        T.StructField("covered", T.BooleanType()),
-        T.StructField("answered", T.ArrayType(T.StringType())),
-        T.StructField("update_time", T.TimestampType()),
-        T.StructField("emitted", T.BooleanType()),
-    ]
-)
+#: A bit for each child that answered without uplinks, or ``DECIDED``, and the latest time of a reply until then.
+PROBE_STATE = "answered int, update_time timestamp"
+DECIDED = -1
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -68,25 +63,24 @@ def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int |
 
 
 def _fold_probe(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per-probe state: children answered without uplinks, any uplink, latest time."""
+    """Fold new replies into a probe's state, and return its observation once they decide it."""
     probe_id, parent = key
-    if state.exists:
-        covered, answered, last, emitted = state.get
-        answered = set(answered or [])
-    else:
-        covered, answered, last, emitted = False, set(), None, False
-    if emitted:
+    answered, last = state.get if state.exists else (0, None)
+    if answered == DECIDED:
         return
-    expected = set(expected_children(parent))
+    bits = {child: 1 << n for n, child in enumerate(expected_children(parent))}
+    covered = False
     for pdf in batches:
         covered = covered or bool((pdf["outcome"] == "covered").any())
-        answered |= set(pdf.loc[pdf["outcome"] == "uncovered", "child_index"]) & expected
+        for child in pdf.loc[pdf["outcome"] == "uncovered", "child_index"]:
+            answered |= bits.get(child, 0)
         t = pdf["fetched_at"].max()
         last = t if last is None or (t is not None and t > last) else last
-    decided = covered or (expected and answered >= expected)
-    state.update((covered, [] if decided else sorted(answered), last, bool(decided)))
-    if decided:
+    if covered or (bits and answered == sum(bits.values())):
+        state.update((DECIDED, None))
         yield pd.DataFrame({"probe_id": [probe_id], "h3_index": [parent], "mappers_coverage": [covered], "update_time": [last]})
+    else:
+        state.update((answered, last))
 
 
 def expected_children(parent: str | None) -> list[str]:
