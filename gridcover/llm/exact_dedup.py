@@ -6,13 +6,14 @@ stays and the size of the group.  Texts are told apart by comparing their
 bytes, never by the key alone.  Entries lie in bucket files; a directory maps
 the leading bits of a key to its bucket.  The directory doubles until no
 bucket holds more than its capacity, and a bucket splits only where it is
-overfull.  Each bucket is written by one task, which owns that range of keys.
-All steps are DataFrame operations.
+overfull.  One task owns each bucket: it chains the entries of that range of keys
+and writes them to one file.  A row finds its group through the directory, in the
+chain of its key in that bucket.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcover.llm.storage import stored
@@ -57,15 +58,25 @@ def directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     return own.select("slot", F.format_string("%02d-%05d", "depth", _prefix(F.col("slot"), F.col("depth"), MAX_DEPTH)).alias("bucket"))
 
 
-def text_index(rows: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Build the index of rows (id, text, key) and return it as read from its bucket files."""
+def _slot(key: str = "key") -> Column:
+    return F.shiftrightunsigned(key, 64 - MAX_DEPTH).cast("int").alias("slot")
+
+
+def text_index(rows: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, DataFrame]:
+    """Build the index of rows (id, text, key); returns its directory, and its entries as read from the bucket files."""
     # Copies collapse in the tasks that read them, so a group of any size sends few rows.
     entries = rows.groupBy("key", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    slot = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int").alias("slot")
-    entries = stored(entries.select("key", slot, F.sha2("text", 256).alias("digest"), "keep_id", "group_size"), "text-entries")
-    placed = entries.join(F.broadcast(stored(directory(entries, capacity), "directory")), "slot").drop("slot")
-    chained = placed.withColumn("chain", F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest")))
-    return stored(chained, "text-index", partition_by=["bucket"])
+    entries = stored(entries.select("key", _slot(), F.sha2("text", 256).alias("digest"), "keep_id", "group_size"), "text-entries")
+    slots = stored(directory(entries, capacity), "directory")
+    owned = entries.join(F.broadcast(slots), "slot").drop("slot").repartition("bucket")
+    chained = owned.withColumn("chain", F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest")))
+    return slots, stored(chained, "text-index", partition_by=["bucket"])
+
+
+def look_up(rows: DataFrame, slots: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``keep_id`` and ``group_size`` to rows with ``key`` and ``digest``, from the bucket that the directory names."""
+    placed = rows.withColumn("slot", _slot()).join(F.broadcast(slots), "slot").drop("slot")
+    return placed.join(index.drop("chain"), ["bucket", "key", "digest"]).drop("bucket")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_ENTRIES) -> DataFrame:
@@ -79,10 +90,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     result, and other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    index = text_index(rows, capacity)
+    slots, index = text_index(rows, capacity)
     # Numbering the rows once, in a stored table, tells repeated rows apart for good.
     light = stored(rows.select("id", "key", F.sha2("text", 256).alias("digest"), F.monotonically_increasing_id().alias("row")), "text-rows")
-    found = light.join(index.select("key", "digest", "keep_id", "group_size"), ["key", "digest"])
+    found = look_up(light, slots, index)
     kept = F.col("id").eqNullSafe(F.col("keep_id"))
     repeated = stored(
         found.where(kept & (F.col("group_size") > 1)).groupBy("key", "digest").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-rows"

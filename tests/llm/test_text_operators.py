@@ -3,12 +3,15 @@
 import hashlib
 import itertools
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridcover.llm import fingerprints as P
-from gridcover.llm.exact_dedup import exact_duplicates, without_duplicates
+from gridcover.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, look_up, text_index, without_duplicates
+from gridcover.llm.following import with_following
 from gridcover.llm.jaccard_join import index_entries, one_of_each_group, similar_documents
 from gridcover.llm.words import word_blocks
 
@@ -74,6 +77,25 @@ def test_exact_duplicates(docs, texts):
             assert tuple(r)[1:] == (max(same), len(same), max(same) == r.doc_id, hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest())
 
 
+def test_reference_sql_gives_the_same_duplicates(docs):
+    table = docs.select("doc_id", "text").toPandas()
+    con = duckdb.connect()
+    con.register("documents", table)
+    assert sorted(tuple(r) for r in exact_duplicates(docs).collect()) == sorted(con.execute(EXACT_DUPLICATES_SQL).fetchall())
+
+
+def test_rows_are_found_through_their_bucket(spark):
+    """Two different texts with one key share a chain; without its bucket, no row of it is found."""
+    rows = spark.createDataFrame([(i, t, k << 48) for i, (t, k) in enumerate([("a", 1), ("b", 1), ("b", 1), ("c", 9000), ("d", 30000)])], "id long, text string, key long")
+    slots, index = text_index(rows, capacity=2)
+    assert slots.select("bucket").distinct().count() == index.select("bucket").distinct().count() == len(index.inputFiles()) > 1
+    assert sorted(r.chain for r in index.collect()) == [1, 1, 1, 2]
+    light = rows.select("id", "key", F.sha2("text", 256).alias("digest"))
+    assert {r.id: (r.keep_id, r.group_size) for r in look_up(light, slots, index).collect()} == {0: (0, 1), 1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (4, 1)}
+    lost = index.where("keep_id = 0").first().bucket
+    assert {r.id for r in look_up(light, slots, index.where(F.col("bucket") != lost)).collect()}.isdisjoint({0, 1, 2})
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     rows = [(1, "a", 0, "x"), (1, "a", 0, "x"), (1, "b", 0, "x"), (None, "c", 0, "x"), (None, "c", 0, "x"), (2, "b", 0, "x")]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -96,6 +118,19 @@ def test_word_hashes_follow_the_words(texts):
     assert len(set(seen.values())) == len(seen)
 
 
+@pytest.mark.parametrize("blocks", [1, 3, 50])
+def test_following_rows(spark, blocks):
+    """One id lies far from all others, two rows share an id, and one has none."""
+    ids = [5, 1, 2, 2, 9, 7, -3, 10**17, 12, None, 13]
+    rows = [(i, None if n == 4 else f"t{n}") for n, i in enumerate(ids)]
+    table = spark.createDataFrame(rows, "id long, `a.b` string")
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    got = {tuple(r)[:2]: r.next for r in with_following(table, "id", "a.b", "next", blocks).collect()}
+    assert got == {r: want[(n + 1) % len(want)][1] for n, r in enumerate(want)}
+    assert with_following(table.where("false"), "id", "a.b", "next", blocks).isEmpty()
+    assert with_following(table.where("id = 5"), "id", "a.b", "next", blocks).first().next == "t0"
+
+
 def test_sketches_estimate_and_merge(spark):
     numbers = [" ".join(f"n{i}" for i in range(a, b)) for a, b in ((0, 3004), (1000, 4004), (0, 54), (0, 24))]
     df = spark.createDataFrame([(a, b) for a in [*numbers, None] for b in numbers], "a string, b string")
