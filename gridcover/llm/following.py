@@ -40,7 +40,10 @@ def with_following(rows: DataFrame, id_col: str, value_col: str, out_col: str, b
     order = Window.orderBy("_block")
     before = F.coalesce(F.lag("_block").over(order), F.max("_block").over(Window.partitionBy()))
     borders = stored(firsts.select("_block", F.col("first._id").alias("_first"), before.alias("_before")), "block-borders")
-    starts = rows.join(F.broadcast(borders), "_block").where(F.col("_id").eqNullSafe(F.col("_first")))
+    # A filter on ids reaches the scan, so that costly values are computed for the first rows alone.
+    ids = [r._first for r in borders.select("_first").collect()]
+    starts = rows.where(F.col("_id").isin([i for i in ids if i is not None]) | (F.col("_id").isNull() if None in ids else F.lit(False)))
+    starts = starts.join(F.broadcast(borders), "_block").where(F.col("_id").eqNullSafe(F.col("_first")))
     # Nulls come first in a structure too, so the least one is the first row.
     heads = starts.groupBy("_before").agg(F.min(F.struct("_id", "_value")).alias("head"))
     both = rows.select("_block", F.lit(0).alias("_after"), "_id", "_value").union(heads.select("_before", F.lit(1), "head._id", "head._value"))
