@@ -1,10 +1,12 @@
 """Loading, repair and text formats on small built rows."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from gridcover.functions import wkt as W
+from gridcover.functions.outlines import plain_centroid
 from gridcover.operators import loading as L
 from gridcover.sources.pages import county_list
 from gridcover.sources.tables import SCHEMAS
@@ -66,6 +68,23 @@ def test_population_rounding_and_rejects(spark):
     assert sorted(r.fid for r in L.population_rejects(raw).collect()) == [3, 4, 5, 6]
 
 
+def test_plain_outlines_equal_general_parser(spark):
+    """An extra blank sends the same outline to the general parser."""
+    rng = random.Random(3)
+    texts = ["POLYGON ((0 0, 1 1, 0 0))", "POLYGON ((0 0, 1 1, 0 0, 1 1, 0 0))", "POLYGON ((0 0, 0 0, 2 0, 2 2, 0 0))", "POLYGON ((0 0, 2 0, 2 2))", "POINT (1 1)", None]
+    texts += ["POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0), (1 1, 2 1, 2 2, 1 1))", "POLYGON ((179.5 1, -179.25 1, -179.25 2, 179.5 2, 179.5 1))"]
+    for n in range(3, 40):
+        x, y = rng.uniform(-180, 180), rng.uniform(-80, 80)
+        ring = [f"{x + rng.uniform(-1, 1):.11f} {y + rng.uniform(-1, 1):.11f}" for _ in range(n)]
+        texts.append(f"POLYGON (({', '.join([*ring, ring[0]])}))")
+    rows = [(i, "8828308281fffff", 1.0, t) for i, t in enumerate(texts)] + [(1000 + i, "8828308281fffff", 1.0, t and t.replace("((", "(( ")) for i, t in enumerate(texts)]
+    raw = spark.createDataFrame(rows, SCHEMAS["population_cells"])
+    assert raw.where(plain_centroid("wkt").isNotNull()).count() == 30  # 3 to 31 corners, and the one across the 180th meridian
+    for load in (L.load_population, L.cell_centroids):
+        got = {r.fid: (r.lon, r.lat) for r in load(raw).collect()}
+        assert {i: c for i, c in got.items() if i < 1000} == {i - 1000: c for i, c in got.items() if i >= 1000} and len(got) == 2 * 41
+
+
 def test_fixed_width_county_list(spark):
     # Made-up page text for the test.
     block = "\r\n".join(
