@@ -52,6 +52,12 @@ def test_sites_equal_greedy_choice(spark, cells):
             want.append(("ab"[region], site_no, site[0], gain, total))
             left = {o for o in left if km(site[2:], o[2:]) > 5.0}
     assert got == want
+    kept = {}
+    store = lambda rows, name: kept.setdefault((name, len(kept)), rows.cache())
+    plan = N.plan_sites(geopop, spark.createDataFrame(cells, PEOPLE), covered, 5.0, 3, store, enough=4)
+    assert [tuple(r) for r in plan.orderBy("region", "site_no").collect()] == want
+    stored = [rows.count() for (name, _), rows in kept.items() if name == "reach_pairs"]
+    assert stored[0] < pairs.count() / 2  # only the best sites' pairs are kept
 
 
 def test_superfluous_hotspots(spark):
