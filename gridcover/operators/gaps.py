@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcover.operators.reach import EARTH_RADIUS_KM, cubes_of_points, points_within, with_neighbour_cubes
+from gridcover.sinks.tables import work_table
 
 _CUBE = ["_i", "_j", "_k"]
 
@@ -26,19 +27,21 @@ def merge_linked(links: DataFrame) -> DataFrame:
     are links between groups, fewer each round, also for long chains.
     """
     links = links.select("a", "b").where("a <> b")
-    links = links.union(links.select("b", "a")).distinct().checkpoint()
+    links = work_table(links.union(links.select("b", "a")).distinct(), "links")
     groups = links.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
     while not links.isEmpty():
-        steps = links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("root"), F.least("a", "b").alias("to")).checkpoint()
+        steps = work_table(links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("root"), F.least("a", "b").alias("to")), "link-steps")
         while True:
             onward = steps.select(F.col("root").alias("to"), F.col("to").alias("_next"))
-            doubled = steps.join(onward, "to").select("root", F.col("_next").alias("to"), (F.col("_next") != F.col("to")).alias("_moved")).checkpoint()
+            doubled = steps.join(onward, "to").select("root", F.col("_next").alias("to"), (F.col("_next") != F.col("to")).alias("_moved"))
+            doubled = work_table(doubled, "link-steps")
             steps = doubled.drop("_moved")
             if doubled.where("_moved").isEmpty():
                 break
-        groups = groups.join(steps, "root", "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint()
+        groups = work_table(groups.join(steps, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "link-groups")
         ends = [steps.select(F.col("root").alias(end), F.col("to").alias(f"_{end}")) for end in ("a", "b")]
-        links = links.join(ends[0], "a").join(ends[1], "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).where("a <> b").distinct().checkpoint()
+        links = links.join(ends[0], "a").join(ends[1], "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+        links = work_table(links.where("a <> b").distinct(), "links")
     return groups
 
 
@@ -50,7 +53,7 @@ def gap_groups(cells: DataFrame, link_km: float) -> DataFrame:
     small = max(chord / math.sqrt(3) * (1 - 1e-9), 1e-9)
     placed = cubes_of_points(cells, small, "_p", keep=True)
     clumps = placed.groupBy("region", *_CUBE).agg(F.min("h3_index").alias("clump"))
-    placed = placed.join(clumps, ["region", *_CUBE]).select("region", "h3_index", "clump", "lon", "lat").checkpoint()
+    placed = work_table(placed.join(clumps, ["region", *_CUBE]).select("region", "h3_index", "clump", "lon", "lat"), "clumps")
 
     side = max(link_km, 1.0)
     near = cubes_of_points(placed.select("region", F.col("clump").alias("_from"), "lon", "lat"), side, "_a")
@@ -69,7 +72,7 @@ def coverage_gaps(geopop: DataFrame, people: DataFrame, surveyed: DataFrame, cov
     three tables hold cell ids.
     """
     cells = geopop.where(F.col("h3_index").isNotNull()).select("region", "h3_index").distinct()
-    cells = cells.join(surveyed, "h3_index", "left_semi").join(covered, "h3_index", "left_anti").join(people, "h3_index").checkpoint()
+    cells = work_table(cells.join(surveyed, "h3_index", "left_semi").join(covered, "h3_index", "left_anti").join(people, "h3_index"), "gap-cells")
     once = ever_covered.select("h3_index").distinct().withColumn("_once", F.lit(True))
     grouped = gap_groups(cells.select("region", "h3_index", "lon", "lat"), link_km).join(cells, ["region", "h3_index"]).join(once, "h3_index", "left")
     return grouped.groupBy("region", "gap_id").agg(

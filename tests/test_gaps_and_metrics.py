@@ -44,6 +44,17 @@ def test_gap_groups_equal_brute_force(spark, link):
         assert {g for (region, _), g in got.items() if region == "chain"} == {f"d{min(ids)}"}
 
 
+def test_merging_keeps_planned_sizes_real(spark, capsys):
+    """Rounds that join their own results must not multiply the size that Spark expects of them."""
+    ids = random.Random(7).sample(range(1000), 300)
+    groups = G.merge_linked(spark.createDataFrame(list(zip(ids, ids[1:])), "a int, b int"))
+    assert {tuple(r) for r in groups.collect()} == {(i, min(ids)) for i in ids}
+    capsys.readouterr()
+    groups.explain("cost")
+    planned = capsys.readouterr().out
+    assert "sizeInBytes=" in planned and "E+" not in planned
+
+
 def test_coverage_gaps(spark):
     ids = lambda *names: spark.createDataFrame([(n,) for n in names], "h3_index string")
     geopop = spark.createDataFrame([("r", c) for c in ("a", "b", "b", "c", "on", "new", None)], "region string, h3_index string")
