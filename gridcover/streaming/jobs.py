@@ -7,7 +7,7 @@ Pass ``available_now=True`` to process what has landed and stop, or a
 processing-time interval to run continuously.
 
 * :func:`fold_replies` folds child-cell replies into one observation per
-  probe, held in per-probe state until the probe is decided.
+  probe, from running sums of its replies.
 * :func:`track_current_status` keeps the newest status of every cell.
 * :func:`append_hotspot_snapshots` appends each crawl run's distinct cells.
 * :func:`refresh_region_stats` republishes region statistics per batch.
@@ -19,33 +19,20 @@ hotspot pages keep one small state row per probe and per (run, cell), on disk.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from gridcover.functions import cells as C
 from gridcover.operators import feeds as H
 from gridcover.operators import survey as U
 from gridcover.operators.status import merge_observations, read_status, refresh_region_sums, store_region_cells
-from gridcover.sinks.tables import day_bucket, hour_bucket, read_latest, replace_table
+from gridcover.sinks.tables import append_table, day_bucket, hour_bucket, read_latest, replace_table
 from gridcover.sources.tables import SCHEMAS
 
-PROBE_OUT = T.StructType(
-    [
-        T.StructField("probe_id", T.LongType()),
-        T.StructField("h3_index", T.StringType()),
-        T.StructField("mappers_coverage", T.BooleanType()),
-        T.StructField("update_time", T.TimestampType()),
-    ]
-)
-#: A bit for each child that answered without uplinks, or ``DECIDED``, and the latest time of a reply until then.
-PROBE_STATE = "answered int, update_time timestamp"
-DECIDED = -1
+OBSERVATIONS = "probe_id bigint, h3_index string, mappers_coverage boolean, update_time timestamp, day date"
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -62,42 +49,32 @@ def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int |
     return reader.parquet(folder)
 
 
-def _fold_probe(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold new replies into a probe's state, and return its observation once they decide it."""
-    probe_id, parent = key
-    answered, last = state.get if state.exists else (0, None)
-    if answered == DECIDED:
-        return
-    bits = {child: 1 << n for n, child in enumerate(expected_children(parent))}
-    covered = False
-    for pdf in batches:
-        covered = covered or bool((pdf["outcome"] == "covered").any())
-        for child in pdf.loc[pdf["outcome"] == "uncovered", "child_index"]:
-            answered |= bits.get(child, 0)
-        t = pdf["fetched_at"].max()
-        last = t if last is None or (t is not None and t > last) else last
-    if covered or (bits and answered == sum(bits.values())):
-        state.update((DECIDED, None))
-        yield pd.DataFrame({"probe_id": [probe_id], "h3_index": [parent], "mappers_coverage": [covered], "update_time": [last]})
-    else:
-        state.update((answered, last))
-
-
-def expected_children(parent: str | None) -> list[str]:
-    """The resolution-9 children of a resolution-8 id, in plain Python (for per-probe state)."""
-    if parent is None:
-        return []
-    v = int(parent, 16)
-    base = (v >> 45) & 0x7F
-    digits = (v >> 21) & ((1 << 24) - 1)
-    pentagon = base in C.PENTAGON_BASE_CELLS and digits == 0
-    res9 = (v & ~(0xF << 52)) | (9 << 52)
-    out = []
-    for d in range(7):
-        if pentagon and d == 1:
-            continue
-        out.append(format((res9 & ~(0x7 << 18)) | (d << 18), "015x"))
-    return out
+def read_observations(spark: SparkSession, log_out: str) -> DataFrame:
+    """The log kept by :func:`fold_replies`, which is empty before the first probe is decided."""
+    try:
+        return spark.read.schema(OBSERVATIONS).parquet(log_out)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], OBSERVATIONS)
+
+
+def _append_decided(decided: DataFrame, log_out: str) -> None:
+    """Append the probes that the log doesn't hold yet.
+
+    Decided probes come again with later replies, or when a batch is replayed
+    after a stop.  Their observation is no older than their first reply, so
+    only the days since then are looked up.
+    """
+    decided = decided.withColumn("day", day_bucket()).persist()
+    try:
+        first, last = decided.agg(F.min(F.to_date("first_reply")), F.max("day")).first()
+        held = read_observations(decided.sparkSession, log_out).where(F.col("day").between(F.lit(first), F.lit(last)) | F.col("day").isNull())
+        held = held.select(F.col("probe_id").alias("_probe"), F.col("h3_index").alias("_cell"))
+        new = decided.join(held, F.col("probe_id").eqNullSafe(F.col("_probe")) & (F.col("h3_index") == F.col("_cell")), "left_anti")
+        append_table(new.drop("first_reply"), log_out, partition_by=["day"], sort_by=["h3_index"])
+    finally:
+        decided.unpersist()
 
 
 def fold_replies(
@@ -109,14 +86,13 @@ def fold_replies(
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Append one observation per probe to ``log_out`` as soon as its replies decide it."""
+    """Append one observation per probe to ``log_out``, partitioned by day, as soon as its replies decide it.
+
+    Spark's state holds a few numbers for each probe.  One stream at a time may append to a log.
+    """
     replies = U.classify_reply_rows(landed_stream(spark, landing, "uplink_replies", max_files))
-    folded = replies.groupBy("probe_id", "parent_index").applyInPandasWithState(
-        _fold_probe, PROBE_OUT, PROBE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    rows = folded.where(F.col("h3_index").isNotNull()).withColumn("day", day_bucket())
-    writer = rows.writeStream.format("parquet").option("path", log_out).option("checkpointLocation", checkpoint).partitionBy("day")
-    return _trigger(writer.outputMode("append"), available_now, interval).start()
+    writer = U.running_child_coverage(replies).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(lambda batch, _: _append_decided(batch, log_out)), available_now, interval).start()
 
 
 def read_current_status(spark: SparkSession, status_dir: str) -> DataFrame:
