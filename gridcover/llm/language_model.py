@@ -282,15 +282,29 @@ def _score_rows(vocab: Vocabulary, network: Network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.append(np.log10(vocab.counts + 1), 0.0)
         sums = lambda values, bounds: np.diff(np.append(0.0, np.cumsum(values))[bounds])
+
+        def log_scores(held: list[tuple[np.ndarray, ...]], lengths: list[np.ndarray]) -> np.ndarray:
+            symbols = (np.concatenate(x) for x in zip(*held, strict=True))
+            return sums(network.log_probabilities(*symbols).astype(float), np.append(0, np.cumsum(np.concatenate(lengths))))
+
         for batch in batches:
             out: list[list[np.ndarray]] = [[], [], [], [], []]
+            held, lengths = [], []
             for hashes, bounds in word_blocks(batch.column(2)):
                 places = vocab.find(hashes)
                 symbols, starts = vocab.sequences(places, bounds)
                 rare = places == len(vocab.words)
-                found = (np.diff(starts), sums(~rare, bounds), sums(known[places], bounds) + np.log10(vocab.ends + 1), sums(network.log_probabilities(*symbols).astype(float), starts), (hashes[rare], sums(rare, bounds)))
-                for held, x in zip(out, found, strict=True):
-                    held.append(x)
+                found = (np.diff(starts), sums(~rare, bounds), sums(known[places], bounds) + np.log10(vocab.ends + 1), (hashes[rare], sums(rare, bounds)))
+                for column, x in zip((0, 1, 2, 4), found, strict=True):
+                    out[column].append(x)
+                # Many texts at once, as every call visits all nodes of the tree.
+                held.append(symbols)
+                lengths.append(found[0])
+                if sum(len(x[0]) for x in held) >= STEP_TOKENS:
+                    out[3].append(log_scores(held, lengths))
+                    held, lengths = [], []
+            if held:
+                out[3].append(log_scores(held, lengths))
             if not out[0]:
                 continue
             n_tokens, n_known, base, score = (np.concatenate(x) for x in out[:4])

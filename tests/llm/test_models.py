@@ -4,13 +4,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridcover.llm import linear
+from gridcover.llm import language_model, linear
 from gridcover.llm.language_model import Network, score_documents
 from gridcover.llm.mixing import fit_rates, mix_documents, reached_weights
 from gridcover.llm.quality import score_quality
+from gridcover.llm.words import word_blocks
 
 SCHEMA = "doc_id long, text string, lang string, _keep int"
 
@@ -109,3 +111,23 @@ def test_network_learns_normalised_probabilities():
         network.step(squares, *np.repeat(triples, counts.ravel(), axis=1))
     table = 10 ** network.log_probabilities(*triples).reshape(4, 4, 4)
     assert np.allclose(table.sum(axis=2), 1, atol=1e-4) and (table.argmax(axis=2) == (np.arange(4) + 1) % 4).all()
+
+
+def test_language_model_scores_many_texts_a_call(monkeypatch):
+    """A call visits the whole tree of symbols, so texts are scored together, each as if it were alone."""
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in draw.integers(0, 300, n)) for n in [5000] * 40 + [3, 0]]
+    hashes = np.concatenate([h for h, _ in word_blocks(pa.array(texts))])
+    words, counts = np.unique(hashes, return_counts=True)
+    vocab = language_model.Vocabulary(words, counts, np.arange(len(words)) + 2, len(texts))
+    network = language_model.Network.untrained(np.concatenate([[len(texts), 1], counts]))
+    calls, real = [], language_model.Network.log_probabilities
+    monkeypatch.setattr(language_model.Network, "log_probabilities", lambda self, *symbols: calls.append(len(symbols[0])) or real(self, *symbols))
+
+    def scores(some):
+        rows = pa.RecordBatch.from_arrays([pa.array(range(len(some))), pa.array([False] * len(some)), pa.array(some)], ["id", "held_out", "text"])
+        return np.concatenate([b.column("score").to_numpy() for b in language_model._score_rows(vocab, network)(iter([rows]))])
+
+    together = scores(texts)
+    assert sum(calls) == 40 * 5001 + 4 + 1 and len(calls) <= 2 < len(list(word_blocks(pa.array(texts))))
+    assert np.allclose(together, np.concatenate([scores([t]) for t in texts]), rtol=1e-5)
