@@ -7,6 +7,7 @@ last return the columns they were given.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from gridcover.llm.storage import stored
 
 #: Poor text is gone when the domains are mixed.
 DOMAIN_WEIGHTS = {"good": 0.98, "toxic": 0.02}
+#: Size of the Arrow batches in which texts go to Python; each is held several times, by the executor and by its Python worker.
+BATCH_BYTES = "4m"
 
 
 def unclashed(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -60,7 +63,21 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return sentencepiece_bpe.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
-STAGES = [("quality classifier", keep_good), ("exact dedup", drop_copies), ("n-gram Jaccard join", drop_near_copies), ("mixing to target weights", mix_domains), ("SentencePiece encoding", encode)]
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The same stage with bounded Arrow batches.  The session keeps the setting, as the result is computed when it is written."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
+STAGES = [
+    (name, in_small_batches(stage))
+    for name, stage in [("quality classifier", keep_good), ("exact dedup", drop_copies), ("n-gram Jaccard join", drop_near_copies), ("mixing to target weights", mix_domains), ("SentencePiece encoding", encode)]
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:

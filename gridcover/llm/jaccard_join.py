@@ -38,6 +38,11 @@ RARE_SETS = 8
 #: A class of frequent shingles holds one of so many of a set's shingles, for sets of the smallest size of their band.
 CLASS_SHINGLES = 16
 
+#: A task hashes texts until it has about so many shingles, then sends them on.
+DEALT_SHINGLES = 1 << 18
+#: A task sorts the shingles it owns in so many ranges, one after another, as sorting takes several times their memory.
+SORTED_RANGES = 16
+
 _KEY = 16
 _PACKED = "part int, keys binary, sizes binary, counts binary, shingles binary, sets binary"
 
@@ -46,10 +51,11 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=_KEY).digest()
 
 
-def _packed(part: np.ndarray, owner: np.ndarray, keys: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, sets: np.ndarray) -> Iterator[dict]:
-    """One record per part: the sets in it, their sizes, how many shingles of each follow, and those shingles."""
+def _packed(part: np.ndarray, owner: np.ndarray, keys: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, sets: np.ndarray | None = None) -> Iterator[dict]:
+    """One record per part: the sets in it, their sizes, how many shingles of each follow, those shingles and, once known, their set counts."""
     order = np.lexsort((owner, part))
-    part, owner, shingles, sets = part[order], owner[order], shingles[order], sets[order]
+    part, owner, shingles = part[order], owner[order], shingles[order]
+    sets = np.zeros(0, np.int32) if sets is None else sets[order]
     cuts = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)], strict=True):
         firsts = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
@@ -57,18 +63,19 @@ def _packed(part: np.ndarray, owner: np.ndarray, keys: np.ndarray, sizes: np.nda
         yield {
             "part": int(part[a]), "keys": keys[who].tobytes(), "sizes": sizes[who].astype(np.int32).tobytes(),
             "counts": np.diff(firsts, append=b - a).astype(np.int32).tobytes(),
-            "shingles": shingles[a:b].tobytes(), "sets": sets[a:b].astype(np.int32).tobytes(),
+            "shingles": shingles[a:b].tobytes(), "sets": sets[a:b].tobytes(),
         }
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     """All records of a partition, joined: keys, sizes, counts of the entries, then their shingles and set counts."""
-    joined: dict[str, list[bytes]] = {name: [] for name in ("keys", "sizes", "counts", "shingles", "sets")}
+    joined = {name: bytearray() for name in ("keys", "sizes", "counts", "shingles", "sets")}
     for batch in batches:
         for name, values in joined.items():
-            values.extend(batch.column(name).to_pylist())
+            for value in batch.column(name):
+                values += value.as_buffer()
     kinds = (f"S{_KEY}", np.int32, np.int32, np.uint64, np.int32)
-    return tuple(np.frombuffer(b"".join(v), dtype=kind) for v, kind in zip(joined.values(), kinds, strict=True))
+    return tuple(np.frombuffer(v, dtype=kind) for v, kind in zip(joined.values(), kinds, strict=True))
 
 
 def _records(records: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -105,7 +112,7 @@ def _deal_shingles(words: int, parts: int):
         sizes = np.array([len(x) for x in found])
         keys = np.array([_set_key(x) for x in found], dtype=f"S{_KEY}")
         shingles = np.concatenate(found)
-        yield from _packed((shingles % np.uint64(parts)).astype(np.int64), np.repeat(np.arange(len(found)), sizes), keys, sizes, shingles, np.zeros(len(shingles), np.int32))
+        yield from _packed((shingles % np.uint64(parts)).astype(np.int32), np.repeat(np.arange(len(found), dtype=np.int32), sizes), keys, sizes, shingles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[dict]:
@@ -115,7 +122,7 @@ def _deal_shingles(words: int, parts: int):
                     if len(found):
                         held.append(found)
                         n += len(found)
-                    if n >= 1 << 20:
+                    if n >= DEALT_SHINGLES:
                         yield from packed(held)
                         held, n = [], 0
             if held:
@@ -126,6 +133,23 @@ def _deal_shingles(words: int, parts: int):
     return run
 
 
+def shared_shingles(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles that occur more than once, ascending, with the owner of each and the number of times it occurs."""
+    found = [(shingles[:0], owner[:0], np.zeros(0, np.int32))]
+    place = (shingles >> np.uint64(56)).astype(np.uint8) // np.uint8(256 // SORTED_RANGES)
+    for i in range(SORTED_RANGES):
+        here = np.flatnonzero(place == i)
+        own = shingles[here]
+        order = np.argsort(own, kind="stable")
+        own = own[order]
+        cuts = np.flatnonzero(np.diff(own, prepend=~own[:1]))
+        runs = np.diff(cuts, append=len(own)).astype(np.int32)
+        sets = np.repeat(runs, runs)
+        shared = sets > 1
+        found.append((own[shared], owner[here[order[shared]]], sets[shared]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def _count_sets(parts: int):
     """Count the different sets of each shingle and send those of two or more on to the owner of the set."""
 
@@ -133,20 +157,15 @@ def _count_sets(parts: int):
         keys, sizes, counts, shingles, _ = _unpacked(batches)
         if not len(keys):
             return
-        keys, first = np.unique(keys, return_index=True)  # equal sets send the same shingles; one entry stays
-        begins = np.cumsum(counts) - counts
-        owner = np.repeat(np.arange(len(first)), counts[first])
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(counts[first]) - counts[first], counts[first])
-        own = shingles[np.repeat(begins[first], counts[first]) + within]
-        order = np.argsort(own, kind="stable")
-        own, owner = own[order], owner[order]
-        cuts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-        runs = np.diff(cuts, append=len(own))
-        sets = np.repeat(runs, runs)
-        shared = sets > 1
-        own, owner, sets = own[shared], owner[shared], sets[shared]
+        _, first = np.unique(keys, return_index=True)  # equal sets send the same shingles; one entry stays
+        if len(first) < len(keys):
+            once = np.zeros(len(keys), bool)
+            once[first] = True
+            shingles = shingles[np.repeat(once, counts)]
+            keys, sizes, counts = keys[once], sizes[once], counts[once]
+        shingles, owner, sets = shared_shingles(shingles, np.repeat(np.arange(len(keys), dtype=np.int32), counts))
         to = np.frombuffer(np.ascontiguousarray(keys).tobytes(), dtype=np.uint64)[::2] % np.uint64(parts)
-        yield from _records(_packed(to.astype(np.int64)[owner], owner, keys, sizes[first], own, sets), _PACKED_ARROW)
+        yield from _records(_packed(to.astype(np.int32)[owner], owner, keys, sizes, shingles, sets), _PACKED_ARROW)
 
     return run
 

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,3 +44,13 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     encoded = corpus_pipeline.encode(spark, docs, str(tmp_path))
     assert encoded.count() == len(mixed) and encoded.where("n_tokens < 60").count() == 0
     assert os.path.isdir(tmp_path / "labels.parquet")
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("long text "), 100_000).alias("text"))
+    corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert max(r.n for r in docs.mapInArrow(sizes, "n long").collect()) < 8_000_000

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcover.llm import fingerprints as P
+from gridcover.llm import jaccard_join
 from gridcover.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, look_up, text_index, without_duplicates
 from gridcover.llm.following import with_following
 from gridcover.llm.jaccard_join import index_entries, one_of_each_group, similar_documents
@@ -70,6 +72,26 @@ def test_index_entries_meet_above_the_threshold():
                 assert np.intersect1d(*entries).size
 
 
+def test_counting_sets_takes_little_more_memory_than_the_shingles():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.integers(0, 1 << 64, 400, dtype=np.uint64)) for _ in range(2000)]
+    for i in range(0, 2000, 20):
+        sets[i + 1][:30] = sets[i][:30]
+    sets += sets[:100]  # equal sets count once
+    keys = np.array([jaccard_join._set_key(x) for x in sets], "S16")
+    sizes = np.array([len(x) for x in sets])
+    columns = {"part": [0], "keys": [keys.tobytes()], "sizes": [sizes.astype(np.int32).tobytes()], "counts": [sizes.astype(np.int32).tobytes()], "shingles": [np.concatenate(sets).tobytes()], "sets": [np.zeros(sizes.sum(), np.int32).tobytes()]}
+    batch = pa.RecordBatch.from_pydict(columns, jaccard_join._PACKED_ARROW)
+    tracemalloc.start()
+    found = [r for b in jaccard_join._count_sets(1)(iter([batch])) for r in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * 8 * sizes.sum()
+    shared, counts = (np.frombuffer(b"".join(r[name] for r in found), kind) for name, kind in (("shingles", np.uint64), ("sets", np.int32)))
+    want = np.concatenate([sets[i][:30] for i in range(0, 2000, 20)])
+    assert sorted(shared.tolist()) == sorted([*want.tolist()] * 2) and set(counts.tolist()) == {2}
+
+
 def test_exact_duplicates(docs, texts):
     for capacity in (1_000_000, 3):
         for r in exact_duplicates(docs, capacity=capacity).collect():
