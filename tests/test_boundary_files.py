@@ -1,5 +1,6 @@
 """Shapefile archives and GeoPackage files written by hand, with their expected rows.  All areas are made up."""
 
+import contextlib
 import io
 import sqlite3
 import struct
@@ -131,4 +132,9 @@ def test_bundled_files(spark, small_dir):
     rows = {(r.source, r.feature_no): (r.code, r.name) for r in jobs.load_boundary_files(spark, small_dir).drop("geom").collect()}
     assert rows["can_province", 1] == ("10", "Yarvengar Nordrasal") and rows["can_province", 3] == ("12", "Vencal Beübri")
     assert rows["aus_state", 2] == ("2", "Garéra Vencalnor") and rows["aus_area", 1] == ("10000", "Dundunfen Holulpel")
-    assert rows["world_boundaries", 1] == ("ETL", None) and rows["world_boundaries", 2] == ("OCP", "Garzen Nortoç")
+    content = spark.read.parquet(f"{small_dir}/geopackage_files.parquet").where("file_name = 'world_boundaries.gpkg'").first().content
+    with contextlib.closing(sqlite3.connect(":memory:")) as package:
+        package.deserialize(bytes(content))
+        world = {fid: (code, name) for fid, code, name in package.execute("SELECT fid, GID_0, NAME_0 FROM world")}
+    got = {number: row for (source, number), row in rows.items() if source == "world_boundaries"}
+    assert {1, 2} <= got.keys() and got == {number: world[number] for number in got}
